@@ -37,30 +37,41 @@ def parse_day(text: Column) -> Column:
     return F.when(is_valid_day(text), F.try_to_date(text, "yyyyMMdd"))
 
 
+# A typed period: one day, or two sides around a single "-", with Unicode
+# white space allowed around the whole text and around each side.
+PERIOD_PATTERN = r"(?U)^\s*([0-9]{8})\s*(?:-\s*([0-9]{8}|[0-9]{4})\s*)?$"
+
+
+def period_sides(period: Column) -> tuple[Column, Column]:
+    """The start and end text of a typed period, empty text when it has no such form.
+
+    A four-character end takes the start's first four characters (its year)
+    in front; a period without an end ends on its start.
+    """
+    start = F.regexp_extract(period, PERIOD_PATTERN, 1)
+    end = F.regexp_extract(period, PERIOD_PATTERN, 2)
+    end = F.when(end == "", start).when(F.length(end) == 4, F.concat(F.substring(start, 1, 4), end)).otherwise(end)
+    return start, end
+
+
+def _day_of_digits(text: Column) -> Column:
+    return F.when(~text.startswith("0000"), F.try_to_date(text, "yyyyMMdd"))
+
+
 def resolve_period(period: Column) -> Column:
     """Inclusive bounds of a typed period as ``struct<start_date: date, end_date: date>``.
 
     Accepted forms, with white space ignored around the whole text and around
     each side of the ``-``: ``yyyyMMdd`` (one day), ``yyyyMMdd-yyyyMMdd`` and
     ``yyyyMMdd-MMdd``, where a four-character end takes the start's year.
-    There is no year rollover, so an end before the start is kept as is.
-    Anything else, NULL and empty text included, gives NULL bounds.
+    Each side must be a real day.  There is no year rollover, so an end
+    before the start is kept as is.  Anything else, NULL and empty text
+    included, gives NULL bounds.
     """
-    text = strip_space(period)
-    parts = F.split(text, "-", -1)
-    n_parts = F.size(parts)
-    start = strip_space(F.get(parts, 0))
-    end = strip_space(F.get(parts, 1))
-    end = F.when(F.length(end) == 4, F.concat(F.substring(start, 1, 4), end)).otherwise(end)
-    single = n_parts == 1
-    ranged = n_parts == 2
-    start_day = F.when(single | ranged, parse_day(start))
-    end_day = F.when(single, parse_day(start)).when(ranged, parse_day(end))
+    start, end = period_sides(period)
+    start_day, end_day = _day_of_digits(start), _day_of_digits(end)
     ok = start_day.isNotNull() & end_day.isNotNull()
-    return F.struct(
-        F.when(ok, start_day).alias("start_date"),
-        F.when(ok, end_day).alias("end_date"),
-    )
+    return F.struct(F.when(ok, start_day).alias("start_date"), F.when(ok, end_day).alias("end_date"))
 
 
 def day_text(day: Column) -> Column:

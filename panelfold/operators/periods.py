@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfold.functions.dates import day_text, is_valid_day, resolve_period
+from panelfold.functions.dates import day_text, is_valid_day, period_sides
 from panelfold.spec import DATE
 
 # Distinct date values are few (about one per calendar day), so tables of them
@@ -80,9 +80,21 @@ def collect_dates(df: DataFrame, low: str, high: str, date: str = DATE) -> list[
 
 
 def with_period_bounds(requests: DataFrame, period: str = "period") -> DataFrame:
-    """Adds ``start_date`` and ``end_date`` (NULL when the period is invalid)."""
-    bounds = resolve_period(F.col(period))
-    return requests.withColumn("start_date", bounds["start_date"]).withColumn("end_date", bounds["end_date"])
+    """Adds ``start_date`` and ``end_date`` (NULL when the period is invalid).
+
+    The rules are those of :func:`panelfold.functions.dates.resolve_period`;
+    the period's sides are extracted once and each side parsed once.
+    """
+    cols = requests.columns
+    start, end = period_sides(F.col(period))
+    df = requests.withColumns({"_s": start, "_e": end})
+    df = df.withColumns({"_sd": _day(F.col("_s")), "_ed": _day(F.col("_e"))})
+    ok = F.col("_sd").isNotNull() & F.col("_ed").isNotNull()
+    return df.select(*cols, F.when(ok, F.col("_sd")).alias("start_date"), F.when(ok, F.col("_ed")).alias("end_date"))
+
+
+def _day(text: Column) -> Column:
+    return F.when(~text.startswith("0000"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def _calendar_days(start: Column, end: Column) -> Column:

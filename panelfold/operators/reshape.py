@@ -164,15 +164,3 @@ def pivot_snapshots(
     for i, d in enumerate(dates):
         out += [F.col(f"_b{i}")[v].alias(f"{labels.get(v, v)}_{d}") for v in values]
     return staged.select(*out)
-
-
-def key_fanout(long: DataFrame, keys: list[str], date: str = DATE) -> DataFrame:
-    """Report rows per key: the product over dates of the key's long-row count there.
-
-    Counts are combined map-side, so repeated rows shrink before the shuffle.
-    """
-    per_day = long.groupBy(*[_q(k) for k in keys], _q(date)).agg(F.count(F.lit(1)).alias("_n"))
-    product = F.aggregate(
-        F.collect_list("_n"), F.lit(1).cast("decimal(38,0)"), lambda acc, x: acc * x
-    )
-    return per_day.groupBy(*[_q(k) for k in keys]).agg(product.cast("long").alias("n_rows"))

@@ -29,7 +29,7 @@ from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import panel, requests
 from panelfold.plans.report import build_report, export_period_report as _export_period_report
-from panelfold.plans.report import export_report, period_reports
+from panelfold.plans.report import export_reports, period_reports
 from panelfold.sources.sinks import checkpoint_dir, fresh_target, write_report
 from panelfold.sources.snapshots import load_snapshots, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
@@ -159,9 +159,10 @@ def report_fanout_keys(spark: SparkSession, tables_dir: str, period: str = APRIL
     """Report keys that repeated snapshot rows multiply into several report rows."""
     cov, val, rat = _in_period(period, *_load(spark, tables_dir))
     counts = requests.key_day_counts(cov, val, rat)
-    product = F.aggregate(F.collect_list("_n"), F.lit(1).cast("decimal(38,0)"), lambda acc, x: acc * x)
-    per_key = counts.groupBy(*ENTITY).agg(product.cast("long").alias("n_rows"))
-    return per_key.where(F.col("n_rows") > 1)
+    per_key = counts.groupBy(*ENTITY).agg(requests.exact_product("_n").alias("_p"))
+    return per_key.where(F.col("_p").isNull() | (F.col("_p") > 1)).select(
+        *ENTITY, F.col("_p").try_cast("long").alias("n_rows")
+    )
 
 
 # Periods and requests.
@@ -338,11 +339,10 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
     target = target or fresh_target(spark, "export_monthly_reports")
     staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
     built = period_reports(cov, val, rat, _month_periods(cov), staging)
-    rows = []
-    for rep in built:
-        month = rep.low[:6]
-        n = export_report(rep, os.path.join(target, month))
-        rows.append((month, len(rep.dates), n, STANDARD_REPORT.width(len(rep.dates))))
+    counts = export_reports([(rep, os.path.join(target, rep.low[:6])) for rep in built])
+    rows = [
+        (rep.low[:6], len(rep.dates), n, STANDARD_REPORT.width(len(rep.dates))) for rep, n in zip(built, counts)
+    ]
     return spark.createDataFrame(rows, "month string, n_dates long, n_rows long, n_columns long")
 
 
@@ -355,13 +355,8 @@ def export_requested_reports(spark: SparkSession, tables_dir: str, target: str |
     cov, val, rat = _load(spark, tables_dir)
     reqs = _requests(spark, tables_dir)
     target = target or fresh_target(spark, "export_requested_reports")
-    outcomes = requests.request_outcomes(reqs, cov, val, rat)
-    finals = requests.latest_request_per_sheet(reqs, cov)
     staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
-    built = {(r.low, r.high): r for r in period_reports(cov, val, rat, finals, staging)}
-    for row in finals.collect():
-        key = (row["start_date"].strftime("%Y%m%d"), row["end_date"].strftime("%Y%m%d"))
-        export_report(built[key], os.path.join(target, requests.sheet_folder(row["sheet"])))
+    outcomes, _ = requests.serve_requests(reqs, cov, val, rat, target, staging)
     return outcomes
 
 
