@@ -83,15 +83,17 @@ def with_report_row(
     values: list[str],
     date: str = DATE,
     partition_by: list[str] | None = None,
+    shuffle: bool = True,
 ) -> DataFrame:
     """Adds ``_row``, one long row per report row it takes part in, and ``_rows``, the key's report rows.
 
     The frame is shuffled once by ``partition_by`` (a subset of ``keys``,
     all keys by default); every window and the later grouping by key and
-    ``_row`` reuse that partitioning.
+    ``_row`` reuse that partitioning.  With ``shuffle=False`` the caller has
+    already partitioned the frame that way.
     """
     part = partition_by or keys
-    df = long.repartition(*[_q(k) for k in part])
+    df = long.repartition(*[_q(k) for k in part]) if shuffle else long
     kd = [*[_q(k) for k in keys], _q(date)]
     order = [_q(v).asc_nulls_last() for v in values]
     w_row = Window.partitionBy(*kd).orderBy(*order)
@@ -121,6 +123,7 @@ def pivot_cells(
     date: str = DATE,
     partition_by: list[str] | None = None,
     carry: dict[str, Column] | None = None,
+    shuffle: bool = True,
 ) -> DataFrame:
     """One row per report row: keys, ``_cells`` (a map from date to a struct of values) and carried columns.
 
@@ -128,7 +131,7 @@ def pivot_cells(
     ``partition_by`` group (such as a window aggregate); their first value is
     kept.
     """
-    rows = with_report_row(long, keys, values, date, partition_by)
+    rows = with_report_row(long, keys, values, date, partition_by, shuffle)
     if carry:
         rows = rows.withColumns(carry)
     cell = F.struct(_q(date).alias("d"), F.struct(*[_q(v) for v in values]).alias("v"))

@@ -20,6 +20,6 @@ months AS (
   SELECT b.month, k.code, k.name, k.sector, product(k.n) AS p FROM bounds b
   JOIN key_days k ON k.target_date BETWEEN b.lo AND b.hi GROUP BY ALL
 )
-SELECT d.month, d.n_dates, CAST(sum(k.p) AS BIGINT) AS n_rows, CAST(7 + 20 * d.n_dates AS BIGINT) AS n_columns
+SELECT d.month, d.n_dates, TRY_CAST(sum(k.p) AS BIGINT) AS n_rows, CAST(7 + 20 * d.n_dates AS BIGINT) AS n_columns
 FROM m_dates d JOIN m_keys k ON k.month = d.month
 GROUP BY d.month, d.n_dates

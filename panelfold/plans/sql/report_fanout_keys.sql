@@ -7,6 +7,6 @@ WITH long_keys AS (
 ), key_days AS (
   SELECT target_date, code, name, sector, count(*) AS n FROM long_keys GROUP BY ALL
 )
-SELECT code, name, sector, CAST(product(n) AS BIGINT) AS n_rows
+SELECT code, name, sector, TRY_CAST(product(n) AS BIGINT) AS n_rows
 FROM key_days WHERE target_date BETWEEN '20250401' AND '20250430'
 GROUP BY code, name, sector HAVING product(n) > 1

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelfold.functions.text import q
+
 # CSV writer options that keep cells as they are: no trimming, empty text
 # written as nothing, quotes escaped by doubling, UTF-8.
 CSV_OPTIONS = {
@@ -94,18 +96,16 @@ def write_report(
     """
     if check_empty and df.isEmpty():
         return 0
-    out = df
-    if as_text:
-        out = out.select(
-            *[
-                F.coalesce(F.col(f"`{f.name}`").cast("string"), F.lit("")).alias(f.name)
-                if not isinstance(f.dataType, T.StringType)
-                else F.coalesce(F.col(f"`{f.name}`"), F.lit("")).alias(f.name)
-                for f in out.schema.fields
-            ]
-        )
-    if header:
-        out = out.withColumnsRenamed({c: header[c] for c in out.columns if c in header})
+    header = header or {}
+    exprs = []
+    for f in df.schema.fields:
+        cell = q(f.name)
+        if as_text:
+            if not isinstance(f.dataType, T.StringType):
+                cell = f"CAST({cell} AS STRING)"
+            cell = f"coalesce({cell}, '')"
+        exprs.append(f"{cell} AS {q(header.get(f.name, f.name))}")
+    out = df.selectExpr(*exprs)
     obs = Observation()
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode(mode)
