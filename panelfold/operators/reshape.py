@@ -95,13 +95,17 @@ def with_report_row(
     part = partition_by or keys
     df = long.repartition(*[_q(k) for k in part]) if shuffle else long
     kd = [*[_q(k) for k in keys], _q(date)]
-    order = [_q(v).asc_nulls_last() for v in values]
+    # Rows of one key and day are numbered in a fixed order so that a rerun or
+    # a retried task numbers them the same way; the hash settles nearly every
+    # comparison in one step and the values break its rare ties.
+    order = [F.xxhash64(*[_q(v) for v in values])] + [_q(v).asc_nulls_last() for v in values]
+    # Two window specs, each used with two frames, so the plan has two window
+    # operators over one sort.
     w_row = Window.partitionBy(*kd).orderBy(*order)
-    w_day = Window.partitionBy(*kd)
-    w_upto = Window.partitionBy(*[_q(k) for k in keys]).orderBy(_q(date)).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    w_key = Window.partitionBy(*[_q(k) for k in keys])
+    w_day = w_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_day = Window.partitionBy(*[_q(k) for k in keys]).orderBy(_q(date))
+    w_upto = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w_key = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = df.withColumn("_i", F.row_number().over(w_row) - 1).withColumn("_n", F.count(F.lit(1)).over(w_day))
     factor = F.when(F.col("_i") == 0, F.col("_n")).otherwise(F.lit(1))
     df = df.withColumn("_upto", F.round(F.product(factor).over(w_upto)).cast("long")).withColumn(
