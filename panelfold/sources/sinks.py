@@ -120,6 +120,44 @@ def write_report(
     return int(obs.get["rows"])
 
 
+def csv_field(text: str) -> str:
+    """One CSV field: quoted, with quotes doubled, when it holds a comma, quote or line break."""
+    if any(ch in text for ch in ',"\r\n'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def csv_field_sql(expr: str) -> str:
+    """SQL for one CSV field of a text expression, NULL written as an empty field."""
+    v = f"coalesce({expr}, '')"
+    needs = f"(instr({v}, ',') > 0 OR instr({v}, '\"') > 0 OR instr({v}, '\\n') > 0 OR instr({v}, '\\r') > 0)"
+    return f"IF({needs}, concat('\"', replace({v}, '\"', '\"\"'), '\"'), {v})"
+
+
+def write_csv_lines(lines: DataFrame, target: str, header: list[str], order_by: list[str]) -> int:
+    """Replaces ``target`` with CSV text: the header line, then ``lines._line`` ordered by ``order_by``.
+
+    ``lines`` carries the finished line of each row in ``_line`` and the sort
+    columns; they are sorted ascending with NULLs last in a distributed sort,
+    so the part files are in order and the header opens the first one.
+    Returns the number of rows written, header excluded.
+    """
+    spark = lines.sparkSession
+    head_line = ",".join(csv_field(h) for h in header)
+    cols = [f.name for f in lines.schema.fields if f.name in order_by]
+    head = spark.createDataFrame([(0, head_line)], "_h int, _line string").selectExpr(
+        "_h", *[f"CAST(NULL AS {lines.schema[c].dataType.simpleString()}) AS {q(c)}" for c in cols], "_line"
+    )
+    body = lines.selectExpr("1 AS _h", *[q(c) for c in cols], "_line")
+    ordered = head.unionByName(body).orderBy(
+        F.col("_h"), *[F.col(f"`{c}`").asc_nulls_last() for c in order_by]
+    )
+    obs = Observation()
+    out = ordered.observe(obs, F.count(F.when(F.col("_h") == 1, F.lit(1))).alias("rows")).select("_line")
+    out.write.mode("overwrite").option("lineSep", "\n").text(target)
+    return int(obs.get["rows"])
+
+
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None, format: str = "parquet") -> None:
     """Replaces the table at ``target`` with ``df``, optionally partitioned."""
     writer = df.write.mode("overwrite").format(format)
