@@ -144,6 +144,14 @@ def pivot_cells(
     return rows.groupBy(*[_q(k) for k in keys], F.col("_row")).agg(*aggs)
 
 
+def check_unique(long: DataFrame, keys: list[str], date: str = DATE) -> None:
+    """Raises ``ValueError`` when some key has more than one row on a date (NULL keys compare equal)."""
+    repeated = long.groupBy(*[_q(k) for k in keys], _q(date)).count().where(F.col("count") > 1)
+    example = repeated.limit(1).collect()
+    if example:
+        raise ValueError(f"repeated rows for one key and date, such as {example[0].asDict()}")
+
+
 def pivot_snapshots(
     long: DataFrame,
     keys: list[str],
@@ -151,16 +159,23 @@ def pivot_snapshots(
     dates: list[str],
     date: str = DATE,
     labels: dict[str, str] | None = None,
+    on_duplicate: str = "expand",
 ) -> DataFrame:
     """Long to wide: keys, then ``{label}_{date}`` for each date and value, NULL where missing.
 
     ``dates`` fixes the blocks and their order (usually newest first); long
     rows on other dates are ignored.  Missing keys or date columns raise
-    ``ValueError``; absent values are skipped.
+    ``ValueError``; absent values are skipped.  A key with several rows on a
+    date gives every combination of them (``on_duplicate="expand"``), or
+    raises ``ValueError`` with ``on_duplicate="error"``.
     """
     missing = sorted({*keys, date} - set(long.columns))
     if missing:
         raise ValueError(f"missing columns: {missing}")
+    if on_duplicate not in ("expand", "error"):
+        raise ValueError(f"on_duplicate must be 'expand' or 'error', not {on_duplicate!r}")
+    if on_duplicate == "error":
+        check_unique(long, keys, date)
     values = [v for v in values if v in long.columns]
     labels = labels or {}
     long = long.where(F.col(date).isin(list(dates))) if dates else long.where(F.lit(False))
