@@ -29,7 +29,7 @@ from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import panel, requests
 from panelfold.plans.report import build_report, export_period_report as _export_period_report
-from panelfold.plans.report import export_reports, period_reports
+from panelfold.plans.report import export_period_reports, period_reports
 from panelfold.sources.sinks import checkpoint_dir, fresh_target, write_report
 from panelfold.sources.snapshots import load_snapshots, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
@@ -332,25 +332,22 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
     """Writes one text report per calendar month with covered days; lists what was written.
 
     All months are built in one pass (see
-    :func:`panelfold.plans.report.period_reports`), then each month's report
-    replaces its own target, ``<target>/<yyyyMM>``.
+    :func:`panelfold.plans.report.period_reports`) and written in one job:
+    each month's report replaces its own folder, ``<target>/month=<yyyyMM>``.
     """
     cov, val, rat = _load(spark, tables_dir)
     target = target or fresh_target(spark, "export_monthly_reports")
     staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
     built = period_reports(cov, val, rat, _month_periods(cov), staging)
-    counts = export_reports([(rep, os.path.join(target, rep.low[:6])) for rep in built])
-    rows = [
-        (rep.low[:6], len(rep.dates), n, STANDARD_REPORT.width(len(rep.dates))) for rep, n in zip(built, counts)
-    ]
+    written = export_period_reports(built, target, {(r.low, r.high): [r.low[:6]] for r in built}, "month")
+    rows = [(rep.low[:6], len(rep.dates), written[rep.low[:6]], STANDARD_REPORT.width(len(rep.dates))) for rep in built]
     return spark.createDataFrame(rows, "month string, n_dates long, n_rows long, n_columns long")
 
 
 def export_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Serves every report request and logs its outcome; each sheet gets its latest written report.
 
-    Sheets are folders under ``target`` named by
-    :func:`panelfold.plans.requests.sheet_folder`.
+    Each sheet is the folder ``<target>/sheet=<sheet>``.
     """
     cov, val, rat = _load(spark, tables_dir)
     reqs = _requests(spark, tables_dir)

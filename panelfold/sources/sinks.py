@@ -138,9 +138,10 @@ def write_csv_lines(lines: DataFrame, target: str, header: list[str], order_by:
     """Replaces ``target`` with CSV text: the header line, then ``lines._line`` ordered by ``order_by``.
 
     ``lines`` carries the finished line of each row in ``_line`` and the sort
-    columns; they are sorted ascending with NULLs last in a distributed sort,
-    so the part files are in order and the header opens the first one.
-    Returns the number of rows written, header excluded.
+    columns; they are sorted ascending with NULLs last in a distributed sort.
+    The target is one CSV document split over part files: read in name order
+    they give the header once, then the rows in order.  Returns the number of
+    rows written, header excluded.
     """
     spark = lines.sparkSession
     head_line = ",".join(csv_field(h) for h in header)

@@ -15,7 +15,17 @@ from panelfold.sources.sinks import write_report
 from tests.test_report import frames
 
 
+def read_document(folder):
+    """A target written as one CSV document split over ordered part files."""
+    lines = []
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(part, encoding="utf-8", newline="") as fh:
+            lines += list(csv.reader(fh))
+    return lines
+
+
 def read_csv(folder):
+    """A target written by Spark's CSV writer, which repeats the header in every part file."""
     lines = []
     for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
         with open(part, encoding="utf-8", newline="") as fh:
@@ -76,3 +86,26 @@ def test_report_plan_shape(spark, data_root):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # Joins do not grow with the number of dates.
     assert text.count("Join") <= 2
+
+
+def test_period_reports_in_one_job(spark, tmp_path):
+    from panelfold.plans.report import export_period_reports, period_reports
+    from panelfold.spec import STANDARD_REPORT
+
+    cov, val, rat = frames(spark)
+    periods = spark.createDataFrame(
+        [("2025-08-01", "2025-08-31"), ("2025-09-01", "2025-09-30"), ("2025-07-01", "2025-07-31")],
+        "start_date string, end_date string",
+    ).selectExpr("CAST(start_date AS DATE) AS start_date", "CAST(end_date AS DATE) AS end_date")
+    built = period_reports(cov, val, rat, periods, str(tmp_path / "stage"))
+    assert [(r.low, r.high) for r in built] == [("20250801", "20250831"), ("20250901", "20250930")]
+    names = {(r.low, r.high): [r.low[:6], r.low[:6] + " copy"] for r in built}
+    written = export_period_reports(built, str(tmp_path / "out"), names, "month")
+    assert written == {"202508": 7, "202508 copy": 7, "202509": 1, "202509 copy": 1}
+    for r in built:
+        single = build_report(cov, val, rat, r.low, r.high)
+        want = [[single.header[c] for c in single.frame.columns]]
+        want += [["" if v is None else v for v in row] for row in single.frame.collect()]
+        for name in names[(r.low, r.high)]:
+            assert read_document(str(tmp_path / "out" / f"month={name}")) == want
+            assert len(want[0]) == STANDARD_REPORT.width(len(r.dates))
