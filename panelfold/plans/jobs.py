@@ -297,7 +297,8 @@ def export_period_report(
 ) -> DataFrame:
     """Builds a period's report, replaces ``target`` with it and returns the report rows."""
     target = target or fresh_target(spark, "export_period_report")
-    report, _ = _export_period_report(*_load(spark, tables_dir), period, target)
+    staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
+    report, _ = _export_period_report(*_load(spark, tables_dir), period, target, staging=staging)
     return report.frame
 
 
