@@ -119,14 +119,15 @@ def period_dates(periods: DataFrame, dates: DataFrame, date: str = DATE) -> Data
     distinct = dates.select(F.col(date).alias("_t")).distinct()
     valid = distinct.where(is_valid_day(F.col("_t")))
     odd = distinct.where(~is_valid_day(F.col("_t")))
+    # One small job sizes both sides before deciding what to broadcast.
+    sizes = {r["_ok"]: r["count"] for r in distinct.groupBy(is_valid_day(F.col("_t")).alias("_ok")).count().collect()}
+    n_valid, n_odd = sizes.get(True, 0), sizes.get(False, 0)
 
     days = periods.withColumn("_t", F.explode(_calendar_days(F.col("start_date"), F.col("end_date"))))
-    n_valid = valid.count()
     if n_valid <= BROADCAST_ROW_LIMIT:
         valid = F.broadcast(valid)
     on_valid = days.join(valid, "_t", "inner")
 
-    n_odd = odd.count()
     if n_odd == 0:
         out = on_valid
     else:
