@@ -1,0 +1 @@
+"""Column expressions for days, periods and cell text."""

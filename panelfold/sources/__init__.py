@@ -1,0 +1 @@
+"""Reading snapshot tables and writing reports and tables."""
