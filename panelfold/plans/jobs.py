@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfold.operators import audits
-from panelfold.operators.enrich import enrich, long_frame, period_long_frame, sector_frame
+from panelfold.operators.enrich import enrich, long_frame, period_long_frame, project_long, sector_frame
 from panelfold.operators.latest import attach_latest, latest_per_key
 from panelfold.operators.layout import render_text, sort_report
 from panelfold.operators.periods import available_dates as _available_dates
@@ -214,6 +214,23 @@ def build_long_frame(spark: SparkSession, tables_dir: str, period: str = APRIL)
     return period_long_frame(*_load(spark, tables_dir), low, high)
 
 
+VALUATION_LONG = ["target_date", "code", "name", "sector", "price", "per", "yield_rate", "pbr", "roe_n",
+                  "earning_yield", *LINKS]
+
+
+def enrich_valuation(spark: SparkSession, tables_dir: str, period: str = APRIL) -> DataFrame:
+    """Covered security-days of a period with their valuation rows only (sector and six figures)."""
+    cov, val, _ = _load(spark, tables_dir)
+    cov, val = _in_period(period, cov, val)
+    return project_long(enrich(cov, [val]), VALUATION_LONG)
+
+
+def pivot_snapshots(spark: SparkSession, tables_dir: str, period: str = APRIL) -> DataFrame:
+    """A period's side-by-side report with typed metric cells (doubles and integers, NULL when missing)."""
+    low, high = period_bounds(period)
+    return build_report(*_load(spark, tables_dir), low, high, as_text=False).frame
+
+
 def _day_long(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
     return period_long_frame(*_load(spark, tables_dir), day, day)
 
