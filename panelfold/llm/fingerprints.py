@@ -23,6 +23,7 @@ WINDOW = 32  # bytes of a feature
 AROUND = 32  # neighbouring windows that compete
 WINS = 8  # of those contests a feature has to win
 SHORT_RUN = 8  # bytes of a feature where a text is too short for contests
+SLICE_BYTES = 1 << 18  # looked at together; some twenty numbers are kept for every byte
 LEVELS = 256  # steps of entropy that are told apart
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
@@ -66,7 +67,7 @@ def entropy_ranks(df: DataFrame, text: str = "text") -> list[int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for part in text_slices(batch.column(0)):
+            for part in text_slices(batch.column(0), SLICE_BYTES):
                 raw, at = text_bytes(part)
                 levels = entropy_levels(raw)
                 totals += np.bincount(levels[_window_owners(at, len(levels)) >= 0], minlength=LEVELS)
@@ -115,7 +116,7 @@ def fingerprint_texts(texts: pa.Array, ranks: Sequence[int]) -> list[bytes]:
     """Fingerprints of the texts: a chain of Bloom filters each, none for an empty text."""
     out: list[bytes] = []
     table = np.asarray(ranks)
-    for part in text_slices(texts):
+    for part in text_slices(texts, SLICE_BYTES):
         raw, at = text_bytes(part)
         owner, hashes = _features(raw, at, table)
         # A repeated feature counts once, where it occurs first.
