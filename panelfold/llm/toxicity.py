@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelfold.llm.samples import labelled_sample
-from panelfold.llm.words import LETTERS_ONLY, Words, split_words, text_slices
+from panelfold.llm.words import LETTERS_ONLY, split_words, text_slices
 
 BUCKETS = 1 << 15
 SIZE = 12  # of an embedding
@@ -34,15 +34,24 @@ LANGUAGE_WORDS = {
 }
 
 
-def _word_ids(words: Words) -> np.ndarray:
+@dataclass
+class WordBuckets:
+    """Buckets of the words of several texts, and where each text's words begin."""
+
+    ids: np.ndarray
+    first: np.ndarray
+
+
+def _buckets(texts: pa.Array) -> WordBuckets:
+    words = split_words(texts, LETTERS_ONLY)
     hashes = [words.hashes, *(words.prefixes(n) + np.uint64(n) for n in PREFIXES)]
-    return np.stack([(h % np.uint64(BUCKETS)).astype(np.int64) for h in hashes], axis=1)
+    return WordBuckets(np.stack([(h % np.uint64(BUCKETS)).astype(np.int32) for h in hashes], axis=1), words.first)
 
 
 def _language_table() -> np.ndarray:
     table = np.zeros((BUCKETS, len(LANGUAGE_WORDS)), np.int64)
     for n, listed in enumerate(LANGUAGE_WORDS.values()):
-        table[_word_ids(split_words(pa.array([listed]), LETTERS_ONLY))[:, 0], n] = 1
+        table[_buckets(pa.array([listed])).ids[:, 0], n] = 1
     return table
 
 
@@ -80,16 +89,16 @@ class TextConvolution:
             out.append(total)
         return np.concatenate(out, axis=1)
 
-    def logits(self, words: Words) -> np.ndarray:
-        pooled = _per_text(self.responses(_word_ids(words), words.first), words.first, np.maximum)
+    def logits(self, words: WordBuckets) -> np.ndarray:
+        pooled = _per_text(self.responses(words.ids, words.first), words.first, np.maximum)
         return np.maximum(pooled, 0) @ self.output + self.bias
 
-    def languages(self, words: Words) -> np.ndarray:
-        counts = _per_text(_language_table()[_word_ids(words)[:, 0]], words.first, np.add)
+    def languages(self, words: WordBuckets) -> np.ndarray:
+        counts = _per_text(_language_table()[words.ids[:, 0]], words.first, np.add)
         return counts.argmax(axis=1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts, LETTERS_ONLY)
+        words = _buckets(texts)
         margin = self.logits(words) - self.thresholds[self.languages(words)]
         return 1 / (1 + np.exp(-np.clip(self.scale * margin, -30, 30)))
 
@@ -113,14 +122,18 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
         return model
     order = rng.permutation(len(labels))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
-    parts = [split_words(texts.take(pa.array(rows)), LETTERS_ONLY) for rows in np.array_split(used, -(-len(used) // 32))]
-    answers = np.array_split(labels[used], len(parts))
+
+    def split(rows: np.ndarray) -> tuple[list[WordBuckets], list[np.ndarray]]:
+        groups = np.array_split(rows, max(1, -(-len(rows) // 32)))
+        return [_buckets(texts.take(pa.array(g))) for g in groups], [labels[g] for g in groups]
+
+    parts, answers = split(used)
 
     # The first dimension starts as the log-odds of each bucket, which the filters read at once.
     seen = np.zeros((2, BUCKETS))
     for words, y in zip(parts, answers):
-        ids, owner = _word_ids(words), words.owners()
-        pairs = np.unique(np.concatenate([owner * BUCKETS + column for column in ids.T]))
+        owner = np.repeat(np.arange(len(y)), np.diff(words.first))
+        pairs = np.unique(np.concatenate([owner * BUCKETS + column for column in words.ids.T]))
         np.add.at(seen, (y[pairs // BUCKETS], pairs % BUCKETS), 1)
     totals = np.bincount(labels[used], minlength=2)
     odds = np.log((seen[1] + 1) / (totals[1] + 2)) - np.log((seen[0] + 1) / (totals[0] + 2))
@@ -140,10 +153,10 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
     for _ in range(epochs):
         for part in rng.permutation(len(parts)):
             words, y = parts[part], answers[part]
-            full = np.flatnonzero(words.counts())
+            full = np.flatnonzero(np.diff(words.first))
             if not len(full):
                 continue
-            ids = _word_ids(words)
+            ids = words.ids
             responses = model.responses(ids, words.first)
             pooled = _per_text(responses, words.first, np.maximum)
             active = np.maximum(pooled, 0)
@@ -180,8 +193,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
             np.add.at(total, place, np.concatenate(changes["slopes"]).astype(np.float32))
             step(0, rows, total)
 
-    words = split_words(texts.take(pa.array(held)), LETTERS_ONLY)
-    logits, languages, y = model.logits(words), model.languages(words), labels[held]
+    parts, answers = split(held)
+    logits, languages = (np.concatenate([f(words) for words in parts]) for f in (model.logits, model.languages))
+    y = np.concatenate(answers)
     model.thresholds = np.full(len(LANGUAGE_WORDS), _threshold(logits, y))
     for language in range(len(LANGUAGE_WORDS)):
         own = languages == language
