@@ -42,7 +42,7 @@ def summed(
         left = -(-left // FAN_IN)
         group = F.floor(F.col("part") / FAN_IN) if left > 1 else F.lit(0).cast("long")
         tree = tree.groupBy("chunk", group.alias("_group")).applyInArrow(added, _SCHEMA)
-        if left == 1:
+        if left <= 1:
             break
     rows = sorted(tree.select("chunk", "total").collect())
     return np.concatenate([np.frombuffer(row["total"], dtype) for row in rows]) if rows else np.zeros(0, dtype)
