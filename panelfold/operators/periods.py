@@ -113,8 +113,7 @@ def period_dates(periods: DataFrame, dates: DataFrame, date: str = DATE) -> Data
     Rather than a range join, valid days are found by expanding each period
     into its calendar days and joining on equality, which shuffles or
     broadcasts like any equi-join.  Malformed date values, which may still
-    fall inside a text range, are few and matched by a range condition against
-    a broadcast of them whose size is checked first.
+    fall inside a text range, are joined on how they begin and then compared.
     """
     distinct = dates.select(F.col(date).alias("_t")).distinct()
     valid = distinct.where(is_valid_day(F.col("_t")))
@@ -131,11 +130,23 @@ def period_dates(periods: DataFrame, dates: DataFrame, date: str = DATE) -> Data
     if n_odd == 0:
         out = on_valid
     else:
-        if n_odd > BROADCAST_ROW_LIMIT:
-            raise ValueError(f"{n_odd} malformed date values; clean the date column before selecting periods")
         low = day_text(F.col("start_date"))
         high = day_text(F.col("end_date"))
-        on_odd = periods.join(F.broadcast(odd), F.col("_t").between(low, high), "inner")
+        # Text between two days begins with a year of the period, or else with one of its first digits.
+        years = F.sequence(F.year("start_date"), F.year("end_date"))
+        digits = F.sequence(F.substring(low, 1, 1).cast("int"), F.substring(high, 1, 1).cast("int"))
+        begins = F.concat(
+            F.transform(years, lambda y: F.lpad(y.cast("string"), 4, "0")), F.transform(digits, lambda d: d.cast("string"))
+        )
+        by_year = F.col("_t").rlike("^[0-9]{4}")
+        odd = odd.withColumn("_begin", F.when(by_year, F.substring("_t", 1, 4)).otherwise(F.substring("_t", 1, 1)))
+        on_odd = (
+            periods.where("start_date <= end_date")
+            .withColumn("_begin", F.explode(begins))
+            .join(odd, "_begin")
+            .where(F.col("_t").between(low, high))
+            .drop("_begin")
+        )
         out = on_valid.unionByName(on_odd)
     return out.withColumnRenamed("_t", date)
 

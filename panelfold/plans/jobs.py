@@ -30,7 +30,7 @@ from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import panel, requests
 from panelfold.plans.report import build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_reports
-from panelfold.sources.sinks import checkpoint_dir, fresh_target, write_report
+from panelfold.sources.sinks import fresh_staging, job_target, write_report
 from panelfold.sources.snapshots import load_snapshots, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
 from panelfold.functions.dates import is_valid_day
@@ -88,14 +88,14 @@ def audit_duplicate_keys(spark: SparkSession, tables_dir: str, target: str | Non
     for name, df in frames.items():
         part = audits.duplicate_keys(df, name)
         found = part if found is None else found.unionByName(part)
-    target = target or fresh_target(spark, "audit_duplicate_keys")
+    target = target or job_target(spark, tables_dir, "audit_duplicate_keys")
     found.write.mode("overwrite").parquet(target)
     return spark.read.schema(found.schema).parquet(target)
 
 
 def audit_bad_dates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Invalid date values per table with their row counts; the rows go to a quarantine table per table."""
-    target = target or fresh_target(spark, "audit_bad_dates")
+    target = target or job_target(spark, tables_dir, "audit_bad_dates")
     out = None
     for name, df in zip(SOURCES, _load(spark, tables_dir)):
         path = os.path.join(target, name)
@@ -313,8 +313,9 @@ def export_period_report(
     spark: SparkSession, tables_dir: str, period: str = APRIL, target: str | None = None
 ) -> DataFrame:
     """Builds a period's report, replaces ``target`` with it and returns the report rows."""
-    target = target or fresh_target(spark, "export_period_report")
-    staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
+    period_bounds(period)  # an invalid period is an error before anything is read
+    target = target or job_target(spark, tables_dir, "export_period_report")
+    staging = fresh_staging(spark)
     report, _ = _export_period_report(*_load(spark, tables_dir), period, target, staging=staging)
     return report.frame
 
@@ -323,7 +324,7 @@ def export_day_report(
     spark: SparkSession, tables_dir: str, day: str = "20250407", target: str | None = None
 ) -> DataFrame:
     """Builds and writes the one-day report of a snapshot day."""
-    return export_period_report(spark, tables_dir, day, target or fresh_target(spark, "export_day_report"))
+    return export_period_report(spark, tables_dir, day, target or job_target(spark, tables_dir, "export_day_report"))
 
 
 def export_long_text(
@@ -336,7 +337,7 @@ def export_long_text(
     text = render_text(sort_report(long, [DATE, *ENTITY]))
     if filter_period(cov, low, high).isEmpty():
         return text
-    write_report(text, target or fresh_target(spark, "export_long_text"), check_empty=False)
+    write_report(text, target or job_target(spark, tables_dir, "export_long_text"), check_empty=False)
     return text
 
 
@@ -354,8 +355,8 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
     each month's report replaces its own folder, ``<target>/month=<yyyyMM>``.
     """
     cov, val, rat = _load(spark, tables_dir)
-    target = target or fresh_target(spark, "export_monthly_reports")
-    staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
+    target = target or job_target(spark, tables_dir, "export_monthly_reports")
+    staging = fresh_staging(spark)
     built = period_reports(cov, val, rat, _month_periods(cov), staging)
     written = export_period_reports(built, target, {(r.low, r.high): [r.low[:6]] for r in built}, "month")
     rows = [(rep.low[:6], len(rep.dates), written[rep.low[:6]], STANDARD_REPORT.width(len(rep.dates))) for rep in built]
@@ -363,16 +364,15 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
 
 
 def export_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Serves every report request and logs its outcome; each sheet gets its latest written report.
+    """Serves every report request in turn and logs its outcome; each sheet is left with its latest report.
 
     Each sheet is the folder ``<target>/sheet=<sheet>``.
     """
     cov, val, rat = _load(spark, tables_dir)
     reqs = _requests(spark, tables_dir)
-    target = target or fresh_target(spark, "export_requested_reports")
-    staging = os.path.join(checkpoint_dir(spark), "panelfold-stage", os.path.basename(target.rstrip("/")))
-    outcomes, _ = requests.serve_requests(reqs, cov, val, rat, target, staging)
-    return outcomes
+    target = target or job_target(spark, tables_dir, "export_requested_reports")
+    staging = fresh_staging(spark)
+    return requests.serve_requests(reqs, cov, val, rat, target, staging)
 
 
 # The panel table.
@@ -380,14 +380,14 @@ def export_requested_reports(spark: SparkSession, tables_dir: str, target: str |
 
 def build_panel_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes the long frame of every covered day as a table partitioned by day."""
-    return panel.build_panel_table(*_load(spark, tables_dir), target or fresh_target(spark, "panel"))
+    return panel.build_panel_table(*_load(spark, tables_dir), target or job_target(spark, tables_dir, "panel"))
 
 
 def refresh_panel_day(
     spark: SparkSession, tables_dir: str, day: str = "20250407", target: str | None = None
 ) -> DataFrame:
     """Rebuilds one day of the panel table from the current snapshots."""
-    return panel.refresh_panel_day(*_load(spark, tables_dir), day, target or fresh_target(spark, "panel"))
+    return panel.refresh_panel_day(*_load(spark, tables_dir), day, target or job_target(spark, tables_dir, "panel"))
 
 
 # Streams.
@@ -395,7 +395,7 @@ def refresh_panel_day(
 
 def stream_latest_links(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Streams the coverage spine into a table of each code's newest links, then reads it."""
-    root = target or fresh_target(spark, "stream_latest_links")
+    root = target or job_target(spark, tables_dir, "stream_latest_links")
     source = feeds.read_stream(spark, _file_glob(table_path(tables_dir, "coverage_daily")), "coverage_daily")
     table = os.path.join(root, "table")
     feeds.start_latest_links(source, table, os.path.join(root, "checkpoint"))
@@ -404,7 +404,7 @@ def stream_latest_links(spark: SparkSession, tables_dir: str, target: str | None
 
 def stream_daily_feed_coverage(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Streams the three feeds into per-day coverage counts, then reads them."""
-    root = target or fresh_target(spark, "stream_daily_feed_coverage")
+    root = target or job_target(spark, tables_dir, "stream_daily_feed_coverage")
     streams = [feeds.read_stream(spark, _file_glob(table_path(tables_dir, n)), n) for n in SOURCES]
     table = os.path.join(root, "table")
     feeds.start_feed_coverage(*streams, table, os.path.join(root, "checkpoint"))
@@ -413,7 +413,7 @@ def stream_daily_feed_coverage(spark: SparkSession, tables_dir: str, target: str
 
 def stream_quarantine_bad_dates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Streams each feed into a clean table and a quarantine of invalid-date rows; counts the quarantine."""
-    root = target or fresh_target(spark, "stream_quarantine_bad_dates")
+    root = target or job_target(spark, tables_dir, "stream_quarantine_bad_dates")
     out = None
     for name in SOURCES:
         source = feeds.read_stream(spark, _file_glob(table_path(tables_dir, name)), name)

@@ -10,6 +10,7 @@ written plan, so counting does not run the query a second time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -59,9 +60,10 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def fresh_target(spark: SparkSession, name: str) -> str:
-    """A new, unused target path named after ``name`` under :func:`output_root`."""
-    return os.path.join(output_root(spark), name, uuid.uuid4().hex)
+def job_target(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The target of a job over one folder of tables, the same on every run, under :func:`output_root`."""
+    digest = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), name, f"{os.path.basename(tables_dir.rstrip('/'))}-{digest}")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -75,6 +77,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def fresh_staging(spark: SparkSession) -> str:
+    """A new folder in shared storage for rows that one run writes and reads again."""
+    return os.path.join(checkpoint_dir(spark), "panelfold-stage", uuid.uuid4().hex)
+
+
 def write_report(
     df: DataFrame,
     target: str,

@@ -30,7 +30,9 @@ def day_text(column: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.date_format(column, "yyyyMMdd")
     if isinstance(data_type, T.IntegralType):
-        return F.lpad(column.cast("string"), 8, "0")
+        digits = column.cast("string")
+        # Longer numbers aren't days; they stay whole, so that audits see them.
+        return F.when(F.length(digits) < 8, F.lpad(digits, 8, "0")).otherwise(digits)
     return column.cast("string")
 
 
