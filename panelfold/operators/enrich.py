@@ -27,7 +27,9 @@ def enrich(spine: DataFrame, sides: list[DataFrame], on: tuple[str, ...] = (DATE
     The result has the spine's columns, then each side's non-key columns.
     """
     *exact, salted = on
-    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{c}`") for c in spine.columns]).cast("string"))
+    # Only narrow columns spread the rows, so that the scan needn't read the links for it.
+    spread = [c for c in spine.columns if c in (DATE, "name")] or exact
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{c}`") for c in spread]).cast("string"))
     out = spine.withColumn("_jk", F.coalesce(F.col(salted), salt))
     for i, side in enumerate(sides):
         renamed = {k: f"_s{i}_{k}" for k in on}

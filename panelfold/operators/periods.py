@@ -149,8 +149,3 @@ def period_dates(periods: DataFrame, dates: DataFrame, date: str = DATE) -> Data
         )
         out = on_valid.unionByName(on_odd)
     return out.withColumnRenamed("_t", date)
-
-
-def is_valid_date_column(date: str = DATE) -> Column:
-    """True for rows whose date is a valid ``yyyyMMdd`` day."""
-    return is_valid_day(F.col(date))

@@ -21,7 +21,7 @@ from panelfold.operators.enrich import enrich, long_frame, period_long_frame, pr
 from panelfold.operators.latest import attach_latest, latest_per_key
 from panelfold.operators.layout import render_text, sort_report
 from panelfold.operators.periods import available_dates as _available_dates
-from panelfold.operators.periods import filter_period, period_bounds
+from panelfold.operators.periods import collect_dates, filter_dates, filter_period, period_bounds
 from panelfold.operators.reshape import distinct_entities as _distinct_entities
 from panelfold.operators.reshape import label_metrics as _label_metrics
 from panelfold.operators.reshape import merge_slices as _merge_slices
@@ -29,7 +29,7 @@ from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import panel, requests
 from panelfold.plans.report import build_report, export_period_report as _export_period_report
-from panelfold.plans.report import export_period_reports, period_reports
+from panelfold.plans.report import export_period_reports, period_reports, reshape_report
 from panelfold.sources.sinks import fresh_staging, job_target, write_report
 from panelfold.sources.snapshots import load_snapshots, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
@@ -38,6 +38,7 @@ from panelfold.functions.text import q, sql_text
 from panelfold.streaming import feeds
 
 APRIL = "20250401-0430"
+MONTH_ENDS = ("20250131", "20250228", "20250331", "20250430")
 ENTITY = ["code", "name", "sector"]
 SOURCES = ("coverage_daily", "valuation_daily", "rating_daily")
 
@@ -288,7 +289,8 @@ def pivot_price_history(spark: SparkSession, tables_dir: str, period: str = APRI
     prices = ", ".join(
         f"named_struct('target_date', {sql_text(d)}, 'price', _cells[{sql_text(d)}].price)" for d in dates
     )
-    return cells.selectExpr(*[q(k) for k in ENTITY], f"array({prices}) AS prices")
+    typed = f"CAST(array({prices}) AS ARRAY<STRUCT<target_date: STRING, price: DOUBLE>>)"
+    return cells.selectExpr(*[q(k) for k in ENTITY], f"{typed} AS prices")
 
 
 def latest_snapshot_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,6 +311,19 @@ def period_report(spark: SparkSession, tables_dir: str, period: str = APRIL) ->
     return build_report(*_load(spark, tables_dir), low, high).frame
 
 
+def chosen_days_report(spark: SparkSession, tables_dir: str, days: tuple[str, ...] = MONTH_ENDS) -> DataFrame:
+    """The side-by-side report of chosen days, which needn't follow each other."""
+    tables = [filter_dates(df, list(days)) for df in _load(spark, tables_dir)]
+    return build_report(*tables, min(days), max(days)).frame
+
+
+def report_from_panel(spark: SparkSession, tables_dir: str, period: str = APRIL) -> DataFrame:
+    """A period's report read from the panel table, which is brought up to date first."""
+    low, high = period_bounds(period)
+    rows = filter_period(build_panel_table(spark, tables_dir), low, high)
+    return reshape_report(rows, collect_dates(rows, low, high))
+
+
 def export_period_report(
     spark: SparkSession, tables_dir: str, period: str = APRIL, target: str | None = None
 ) -> DataFrame:
@@ -364,7 +379,7 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
 
 
 def export_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Serves every report request in turn and logs its outcome; each sheet is left with its latest report.
+    """Writes every requested report and logs the outcomes; each sheet is left with its latest report.
 
     Each sheet is the folder ``<target>/sheet=<sheet>``.
     """

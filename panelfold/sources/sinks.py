@@ -164,11 +164,3 @@ def write_csv_lines(lines: DataFrame, target: str, header: list[str], order_by:
     out = ordered.observe(obs, F.count(F.when(F.col("_h") == 1, F.lit(1))).alias("rows")).select("_line")
     out.write.mode("overwrite").option("lineSep", "\n").text(target)
     return int(obs.get["rows"])
-
-
-def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None, format: str = "parquet") -> None:
-    """Replaces the table at ``target`` with ``df``, optionally partitioned."""
-    writer = df.write.mode("overwrite").format(format)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
