@@ -32,9 +32,14 @@ def is_valid_day(text: Column) -> Column:
     )
 
 
-def parse_day(text: Column) -> Column:
-    """The day that ``text`` names, or NULL when it is not a valid ``yyyyMMdd`` day."""
-    return F.when(is_valid_day(text), F.try_to_date(text, "yyyyMMdd"))
+def repair_day(text: Column) -> Column:
+    """The ``yyyyMMdd`` day that ``text`` names, or NULL when it names none.
+
+    White space at either end is ignored, and ``yyyy-MM-dd`` is read too.
+    """
+    bare = strip_space(text)
+    digits = F.when(bare.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.replace(bare, F.lit("-"), F.lit(""))).otherwise(bare)
+    return F.when(is_valid_day(digits), digits)
 
 
 # A typed period: one day, or two sides around a single "-", with Unicode

@@ -58,6 +58,11 @@ def bad_dates(df: DataFrame, source: str, date: str = DATE) -> DataFrame:
     )
 
 
+def feed_freshness(arrivals: DataFrame) -> DataFrame:
+    """Per feed and day, dates compared as stored: when its last row arrived."""
+    return arrivals.groupBy("feed", DATE).agg(F.max("arrived_at").alias("last_arrived_at"))
+
+
 def _flagged(df: DataFrame, flag: str, flags: list[str], keep_null_code: bool) -> DataFrame:
     rows = df if keep_null_code else df.where(F.col(CODE).isNotNull())
     return rows.select(DATE, CODE, *[F.lit(f == flag).alias(f) for f in flags])

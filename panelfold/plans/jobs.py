@@ -27,11 +27,11 @@ from panelfold.operators.reshape import label_metrics as _label_metrics
 from panelfold.operators.reshape import merge_slices as _merge_slices
 from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
-from panelfold.plans import panel, requests
+from panelfold.plans import cleaning, panel, requests
 from panelfold.plans.report import build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_reports, reshape_report
-from panelfold.sources.sinks import fresh_staging, job_target, write_report
-from panelfold.sources.snapshots import load_snapshots, read_requests, read_snapshots, table_path
+from panelfold.sources.sinks import checkpoint_dir, fresh_staging, job_target, write_report
+from panelfold.sources.snapshots import load_snapshots, read_arrivals, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
 from panelfold.functions.dates import is_valid_day
 from panelfold.functions.text import q, sql_text
@@ -51,6 +51,10 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_requests(spark, table_path(tables_dir, "report_requests"))
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_arrivals(spark, table_path(tables_dir, "feed_arrivals"))
+
+
 def _in_period(period: str, *frames: DataFrame) -> list[DataFrame]:
     low, high = period_bounds(period)
     return [filter_period(df, low, high) for df in frames]
@@ -106,6 +110,20 @@ def audit_bad_dates(spark: SparkSession, tables_dir: str, target: str | None = N
     return out
 
 
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and snapshot day: when rows for that day last arrived, to spot late feeds."""
+    return audits.feed_freshness(_arrivals(spark, tables_dir))
+
+
+def clean_snapshots(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes cleaned copies of the snapshot tables; counts stored, repaired and clean rows per table and day.
+
+    ``<target>/clean`` is itself a tables folder that the report jobs can read.
+    """
+    target = target or job_target(spark, tables_dir, "clean_snapshots")
+    return cleaning.clean_snapshots(dict(zip(SOURCES, _load(spark, tables_dir))), target)
+
+
 def unmatched_side_rows(spark: SparkSession, tables_dir: str, period: str = APRIL) -> DataFrame:
     """Valuation and rating rows of a period that no coverage row picks up."""
     cov, val, rat = _in_period(period, *_load(spark, tables_dir))
@@ -405,6 +423,15 @@ def refresh_panel_day(
     return panel.refresh_panel_day(*_load(spark, tables_dir), day, target or job_target(spark, tables_dir, "panel"))
 
 
+def catch_up_panel(
+    spark: SparkSession, tables_dir: str, since: str = "2025-06-01 00:00:00 UTC", target: str | None = None
+) -> DataFrame:
+    """Rebuilds the panel days for which rows arrived since its last build; lists them."""
+    target = target or job_target(spark, tables_dir, "panel")
+    checkpoint_dir(spark)
+    return panel.catch_up_panel(*_load(spark, tables_dir), _arrivals(spark, tables_dir), since, target)
+
+
 # Streams.
 
 

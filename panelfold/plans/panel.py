@@ -66,3 +66,32 @@ def refresh_panel_day(
         .parquet(target)
     )
     return read_panel(spine.sparkSession, target, panel_schema(long)).where(F.col(DATE) == F.lit(day))
+
+
+def catch_up_panel(
+    spine: DataFrame, valuation: DataFrame, ratings: DataFrame, arrivals: DataFrame, since: str, target: str
+) -> DataFrame:
+    """Rebuilds the days of the panel at ``target`` for which any feed stored rows at or after ``since``.
+
+    ``since`` is the time of the panel's last build, with its zone.  Returns
+    per such day ``n_arrived``, the rows stored since then, and ``n_rows``,
+    its panel rows now (0 when the spine lacks the day).  Only these days'
+    partitions are replaced, so a rerun gives the same panel.
+    """
+    spark = spine.sparkSession
+    days = (
+        arrivals.where(F.col("arrived_at") >= F.lit(since).cast("timestamp"))
+        .groupBy(DATE)
+        .agg(F.count(F.lit(1)).alias("n_arrived"))
+        .checkpoint()
+    )
+    changed = [df.join(days, DATE, "left_semi") for df in (spine, valuation, ratings)]
+    long = long_frame(*changed)
+    covered = changed[0].select(DATE).distinct()
+    if not covered.isEmpty():
+        _layout(long).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(target)
+        stored = read_panel(spark, target, panel_schema(long)).join(covered, DATE, "left_semi")
+    else:
+        stored = long
+    counts = stored.groupBy(DATE).agg(F.count(F.lit(1)).alias("n_rows"))
+    return days.join(counts, DATE, "left").select(DATE, "n_arrived", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfold.spec import DATE, REQUEST_SCHEMA, SNAPSHOT_SCHEMAS
+from panelfold.spec import ARRIVAL_SCHEMA, DATE, REQUEST_SCHEMA, SNAPSHOT_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -84,6 +84,11 @@ def read_requests(spark: SparkSession, source: str, format: str = "parquet", **o
     return conform(df, REQUEST_SCHEMA, date_column=None)
 
 
+def read_arrivals(spark: SparkSession, source: str, format: str = "parquet", **options: str) -> DataFrame:
+    """Read the delivery log of the snapshot tables with its declared schema."""
+    return read_snapshots(spark, source, "feed_arrivals", format, ARRIVAL_SCHEMA, **options)
+
+
 def load_snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The coverage spine and the two side tables stored as Parquet under ``tables_dir``."""
     return tuple(

@@ -79,6 +79,16 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+# The delivery log of the snapshot tables: one row per stored snapshot row.
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("target_date", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 # Declared schema of each snapshot table, by table name.
 SNAPSHOT_SCHEMAS = {
     "coverage_daily": COVERAGE_SCHEMA,

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("coverage_daily", "valuation_daily", "rating_daily", "report_requests")
+TABLES = ("coverage_daily", "valuation_daily", "rating_daily", "report_requests", "feed_arrivals")
 
 
 @pytest.fixture(scope="session")
