@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from panelfold.spec import DATE
 
 ENTITY_KEYS = ["code", "name", "sector"]
+REPEAT_BLOCK = 4096
 
 
 def _q(name: str) -> Column:
@@ -78,22 +79,15 @@ def merge_slices(base: DataFrame, slices: list[DataFrame], keys: list[str] = ENT
 
 
 def with_report_row(
-    long: DataFrame,
-    keys: list[str],
-    values: list[str],
-    date: str = DATE,
-    partition_by: list[str] | None = None,
-    shuffle: bool = True,
+    long: DataFrame, keys: list[str], values: list[str], date: str = DATE, shuffle: bool = True
 ) -> DataFrame:
     """Adds ``_row``, one long row per report row it takes part in, and ``_rows``, the key's report rows.
 
-    The frame is shuffled once by ``partition_by`` (a subset of ``keys``,
-    all keys by default); every window and the later grouping by key and
-    ``_row`` reuse that partitioning.  With ``shuffle=False`` the caller has
-    already partitioned the frame that way.
+    The frame is shuffled once by ``keys``; every window and the later
+    grouping by key and ``_row`` reuse that partitioning.  With
+    ``shuffle=False`` the caller has already partitioned the frame that way.
     """
-    part = partition_by or keys
-    df = long.repartition(*[_q(k) for k in part]) if shuffle else long
+    df = long.repartition(*[_q(k) for k in keys]) if shuffle else long
     kd = [*[_q(k) for k in keys], _q(date)]
     # Rows of one key and day are numbered in a fixed order so that a rerun or
     # a retried task numbers them the same way; the hash settles nearly every
@@ -114,34 +108,24 @@ def with_report_row(
     stride = (F.col("_upto") / F.col("_n")).cast("long")
     span = stride * F.col("_n")
     reps = (F.col("_rows") / F.col("_n")).cast("long")
+    # Repetitions are counted off in blocks, so that no array is as long as the key's report rows.
+    zero, block = F.lit(0).cast("long"), F.lit(REPEAT_BLOCK).cast("long")
+    df = df.withColumn("_b", F.explode(F.sequence(zero, reps - 1, block)))
+    df = df.withColumn("_q", F.explode(F.sequence(F.col("_b"), F.least(F.col("_b") + block, reps) - 1)))
     q = F.col("_q")
-    df = df.withColumn("_q", F.explode(F.sequence(F.lit(0).cast("long"), reps - 1)))
     row = (q / stride).cast("long") * span + F.col("_i") * stride + q % stride
-    return df.withColumn("_row", row).drop("_q", "_i", "_n", "_upto")
+    return df.withColumn("_row", row).drop("_q", "_b", "_i", "_n", "_upto")
 
 
 def pivot_cells(
-    long: DataFrame,
-    keys: list[str],
-    values: list[str],
-    date: str = DATE,
-    partition_by: list[str] | None = None,
-    carry: dict[str, Column] | None = None,
-    shuffle: bool = True,
+    long: DataFrame, keys: list[str], values: list[str], date: str = DATE, shuffle: bool = True
 ) -> DataFrame:
-    """One row per report row: keys, ``_cells`` (a map from date to a struct of values) and carried columns.
-
-    ``carry`` maps output names to expressions that are constant per
-    ``partition_by`` group (such as a window aggregate); their first value is
-    kept.
-    """
-    rows = with_report_row(long, keys, values, date, partition_by, shuffle)
-    if carry:
-        rows = rows.withColumns(carry)
+    """One row per report row: keys, ``_row`` and ``_cells``, a map from date to a struct of values."""
+    rows = with_report_row(long, keys, values, date, shuffle)
     cell = F.struct(_q(date).alias("d"), F.struct(*[_q(v) for v in values]).alias("v"))
-    aggs = [F.map_from_entries(F.collect_list(cell)).alias("_cells")]
-    aggs += [F.first(_q(c)).alias(c) for c in (carry or {})]
-    return rows.groupBy(*[_q(k) for k in keys], F.col("_row")).agg(*aggs)
+    return rows.groupBy(*[_q(k) for k in keys], F.col("_row")).agg(
+        F.map_from_entries(F.collect_list(cell)).alias("_cells")
+    )
 
 
 def check_unique(long: DataFrame, keys: list[str], date: str = DATE) -> None:

@@ -84,8 +84,12 @@ def test_report_plan_shape(spark, data_root):
     report = build_report(cov, val, rat, "20250401", "20250430").frame
     text = report._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    # Joins do not grow with the number of dates.
-    assert text.count("Join") <= 2
+    # Joins do not grow with the number of dates: two for the side tables, one for the links.
+    one_day = build_report(cov, val, rat, "20250401", "20250401").frame._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Join") == one_day.count("Join") == 3
+    # No window runs over a code alone, so rows without a code don't meet in one task.
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("name#" in w and "sector#" in w for w in windows)
 
 
 def test_period_reports_in_one_job(spark, tmp_path):
