@@ -408,6 +408,16 @@ def export_requested_reports(spark: SparkSession, tables_dir: str, target: str |
     return requests.serve_requests(reqs, cov, val, rat, target, staging)
 
 
+def refresh_stale_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuilds the sheets of :func:`export_requested_reports` that miss rows which arrived after their request."""
+    target = target or job_target(spark, tables_dir, "export_requested_reports")
+    staging = fresh_staging(spark)
+    tables = _load(spark, tables_dir)
+    return requests.refresh_stale_sheets(
+        _requests(spark, tables_dir), *tables, _arrivals(spark, tables_dir), target, staging
+    )
+
+
 # The panel table.
 
 
