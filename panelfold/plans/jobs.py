@@ -463,6 +463,16 @@ def stream_daily_feed_coverage(spark: SparkSession, tables_dir: str, target: str
     return feeds.read_feed_coverage(spark, table)
 
 
+def stream_day_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Streams the three feeds into one report per covered day; lists the days with their report's rows."""
+    root = target or job_target(spark, tables_dir, "stream_day_reports")
+    checkpoint_dir(spark)
+    streams = [feeds.read_stream(spark, _file_glob(table_path(tables_dir, n)), n) for n in SOURCES]
+    table = os.path.join(root, "table")
+    feeds.start_day_reports(*streams, table, os.path.join(root, "checkpoint"))
+    return feeds.read_day_report_sizes(spark, table)
+
+
 def stream_quarantine_bad_dates(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Streams each feed into a clean table and a quarantine of invalid-date rows; counts the quarantine."""
     root = target or job_target(spark, tables_dir, "stream_quarantine_bad_dates")

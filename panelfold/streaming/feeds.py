@@ -6,10 +6,10 @@ checkpoint, so a restart resumes where it stopped.  Results land in plain
 Parquet tables written in a way that a replayed micro-batch rewrites
 identically:
 
-* files of one micro-batch go to a partition named after its batch id and are
+* rows of one micro-batch go to partitions named after its batch id and are
   overwritten as a unit (dynamic partition overwrite), so replaying a batch
   after a failure cannot count twice;
-* readers fold all batches into the current value per key.
+* result tables hold the current value per key and can be read as they are.
 
 Nothing is ever collected to the driver but the few day values a batch
 touched.
@@ -19,11 +19,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelfold.operators.audits import bad_date_rows, clean_date_rows
+from panelfold.plans.report import export_period_reports, staged_reports
+from panelfold.sources.sinks import fresh_staging
 from panelfold.spec import CODE, DATE, LINKS, SNAPSHOT_SCHEMAS
 
 BATCH = "_batch"
@@ -39,14 +42,39 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def _write_batch(df: DataFrame, target: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+def _day_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col(DATE)), F.lit(DAY_BUCKETS)).cast("int")
+
+
+def _store_batch(batch: DataFrame, path: str, batch_id: int, schema: T.StructType | str) -> DataFrame | None:
+    """Stores a micro-batch and returns all rows stored so far for the days in it (None when it is empty).
+
+    The batch is evaluated once, for the write; everything after reads the files.
+    """
+    spark = batch.sparkSession
     (
-        out.write.mode("overwrite")
+        batch.withColumns({BUCKET: _day_bucket(), BATCH: F.lit(batch_id).cast("long")})
+        .repartition(F.col(BUCKET))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(partition_by or []), BATCH)
-        .parquet(target)
+        .partitionBy(BUCKET, BATCH)
+        .parquet(path)
     )
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = T.StructType([*fields.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH, T.LongType())])
+    # Batches after this one can only be there when a batch is run again; they will follow again.
+    stored = spark.read.schema(fields).parquet(path).where(F.col(BATCH) <= batch_id)
+    now = stored.where(F.col(BATCH) == batch_id)
+    touched = [r[0] for r in now.select(BUCKET).distinct().collect()]
+    if not touched:
+        return None
+    return stored.where(F.col(BUCKET).isin(touched)).join(now.select(DATE).distinct(), DATE, "left_semi")
+
+
+def _replace_days(rows: DataFrame, path: str) -> None:
+    rows.repartition(F.col(DATE)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        DATE
+    ).parquet(path)
 
 
 def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
@@ -63,11 +91,12 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 def start_latest_links(
     coverage: DataFrame, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Keeps each code's newest links in ``table`` as coverage rows stream in.
+    """Keeps each code's newest links in ``table``, one row per code, as coverage rows stream in.
 
     The per-code maximum of ``(target_date, links)`` is state of a streaming
-    aggregation; each micro-batch writes the codes it changed.  A late row
-    for an older date never wins over a newer one.
+    aggregation, so a late row for an older date never wins over a newer one.
+    Each micro-batch replaces the table, which grows with the codes and not
+    with the rows that came in.
     """
     newest = F.max(F.struct(DATE, "url_a", "url_b", "url_c")).alias("_m")
     agg = coverage.groupBy(CODE).agg(newest).select(
@@ -76,30 +105,23 @@ def start_latest_links(
         *[F.col(f"_m.url_{s}").alias(link) for s, link in zip("abc", LINKS)],
     )
     query = (
-        agg.writeStream.outputMode("update")
+        agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: _write_batch(df, table, batch_id))
+        .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(table))
     )
     query = query.trigger(availableNow=True) if once else query
     return _run(query.start(), once)
 
 
 def read_latest_links(spark: SparkSession, table: str) -> DataFrame:
-    """The current newest links per code from a table kept by :func:`start_latest_links`."""
-    rows = spark.read.schema(
-        f"{CODE} string, {DATE} string, ref_url_1 string, ref_url_2 string, ref_url_3 string, {BATCH} long"
-    ).parquet(table)
-    newest = F.max(F.struct(BATCH, DATE, *LINKS)).alias("_m")
-    return rows.groupBy(CODE).agg(newest).select(CODE, *[F.col(f"_m.{c}").alias(c) for c in [DATE, *LINKS]])
+    """The newest links per code from a table kept by :func:`start_latest_links`."""
+    fields = ", ".join(f"{c} string" for c in [CODE, DATE, *LINKS])
+    return spark.read.schema(fields).parquet(table)
 
 
 # Per-day feed coverage.
 
 
-def _day_bucket(date: str = DATE):
-    return F.pmod(F.xxhash64(F.col(date)), F.lit(DAY_BUCKETS))
-
-
 def _presence_rows(coverage: DataFrame, valuation: DataFrame, ratings: DataFrame) -> DataFrame:
     flags = ["covered", "has_valuation", "has_rating"]
 
@@ -137,10 +159,10 @@ def start_feed_coverage(
     have delivered it, so a side row arriving before its spine row still
     counts once the spine row comes.  Each micro-batch appends the keys it
     changed to ``table/presence`` (partitioned by a hash bucket of the day)
-    and recounts only the days it touched, reading only their buckets, into
-    ``table/counts``.
+    and recounts only the days it touched, reading only their buckets.  Each
+    day's counts are a partition of ``table/counts``, replaced whole, so that
+    table holds one row per day.
     """
-    spark = coverage.sparkSession
     presence_path = os.path.join(table, "presence")
     counts_path = os.path.join(table, "counts")
     keyed = _presence_rows(coverage, valuation, ratings).groupBy(DATE, CODE).agg(
@@ -148,24 +170,12 @@ def start_feed_coverage(
         F.max("has_valuation").alias("has_valuation"),
         F.max("has_rating").alias("has_rating"),
     )
+    fields = f"{DATE} string, {CODE} string, covered boolean, has_valuation boolean, has_rating boolean"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(BUCKET, _day_bucket())
-        _write_batch(batch, presence_path, batch_id, [BUCKET])
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        days = batch.select(DATE).distinct()
-        presence = (
-            spark.read.schema(
-                f"{DATE} string, {CODE} string, covered boolean, has_valuation boolean, has_rating boolean, "
-                f"{BUCKET} int, {BATCH} long"
-            )
-            .parquet(presence_path)
-            .where(F.col(BUCKET).isin(touched))
-            .join(days, DATE, "left_semi")
-        )
-        _write_batch(_count_days(presence), counts_path, batch_id)
+        presence = _store_batch(batch, presence_path, batch_id, fields)
+        if presence is not None:
+            _replace_days(_count_days(presence), counts_path)
 
     query = (
         keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(process)
@@ -175,14 +185,57 @@ def start_feed_coverage(
 
 
 def read_feed_coverage(spark: SparkSession, table: str) -> DataFrame:
-    """The current per-day counts from a table kept by :func:`start_feed_coverage`."""
-    rows = spark.read.schema(
-        f"{DATE} string, spine_codes long, with_valuation long, with_rating long, {BATCH} long"
-    ).parquet(os.path.join(table, "counts"))
-    newest = F.max(F.struct(BATCH, "spine_codes", "with_valuation", "with_rating")).alias("_m")
-    return rows.groupBy(DATE).agg(newest).select(
-        DATE, *[F.col(f"_m.{c}").alias(c) for c in ["spine_codes", "with_valuation", "with_rating"]]
-    )
+    """The per-day counts from a table kept by :func:`start_feed_coverage`."""
+    columns = ["spine_codes", "with_valuation", "with_rating"]
+    fields = ", ".join([f"{DATE} string", *[f"{c} long" for c in columns]])
+    return spark.read.schema(fields).parquet(os.path.join(table, "counts")).select(DATE, *columns)
+
+
+# One-day reports.
+
+
+def start_day_reports(
+    coverage: DataFrame, valuation: DataFrame, ratings: DataFrame, table: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Keeps every covered day's one-day report as the three feeds stream in.
+
+    Each micro-batch stores its rows under ``table/rows`` and rebuilds the
+    reports of just the days it touched from all rows stored for them, so late
+    rows correct a report whatever order they come in.  A day's report is the
+    CSV document ``table/reports/target_date=<day>``, replaced whole, and its
+    row count is kept in ``table/counts``.
+    """
+    feeds = {"coverage_daily": coverage, "valuation_daily": valuation, "rating_daily": ratings}
+    rows = None
+    for name, feed in feeds.items():
+        part = feed.withColumn("_feed", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    schema = rows.schema
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        stored = _store_batch(batch, os.path.join(table, "rows"), batch_id, schema)
+        if stored is None:
+            return
+        spark = batch.sparkSession
+        tables = [
+            stored.where(F.col("_feed") == name).select(*SNAPSHOT_SCHEMAS[name].fieldNames()) for name in feeds
+        ]
+        # The reports' headers need the days: at most one per calendar day and odd spelling.
+        days = [r[0] for r in tables[0].select(DATE).distinct().collect()]
+        built = staged_reports(*tables, {(d, d): [d] for d in days}, fresh_staging(spark))
+        written = export_period_reports(built, os.path.join(table, "reports"), {(d, d): [d] for d in days}, DATE)
+        if written:
+            counts = spark.createDataFrame(list(written.items()), f"{DATE} string, n_rows long")
+            _replace_days(counts, os.path.join(table, "counts"))
+
+    query = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    query = query.trigger(availableNow=True) if once else query
+    return _run(query.start(), once)
+
+
+def read_day_report_sizes(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of each day's report from a table kept by :func:`start_day_reports`."""
+    return spark.read.schema(f"{DATE} string, n_rows long").parquet(os.path.join(table, "counts")).select(DATE, "n_rows")
 
 
 # Quarantine of rows with invalid dates.

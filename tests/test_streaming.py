@@ -11,8 +11,10 @@ import os
 
 from panelfold.operators import audits
 from panelfold.operators.latest import latest_per_key
-from panelfold.spec import COVERAGE_SCHEMA, RATING_SCHEMA, VALUATION_SCHEMA
+from panelfold.plans.report import build_report
+from panelfold.spec import COVERAGE_SCHEMA, RATING_SCHEMA, SNAPSHOT_SCHEMAS, VALUATION_SCHEMA
 from panelfold.streaming import feeds
+from tests.test_outputs import read_document
 
 COV_1 = [
     ("20250402", "1", "n", "a-new", "b-new", None),
@@ -80,6 +82,27 @@ def test_feed_coverage_resume(spark, tmp_path):
     assert canon(feeds.read_feed_coverage(spark, table)) == canon(want)
 
 
+def test_day_reports_resume(spark, tmp_path):
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    drops = [
+        {"coverage_daily": COV_1, "valuation_daily": VAL_1, "rating_daily": RAT_1},
+        {"coverage_daily": COV_2, "valuation_daily": VAL_2, "rating_daily": RAT_2},
+    ]
+    for rows in [*drops, {}]:
+        for name, part in rows.items():
+            drop(spark, part, SNAPSHOT_SCHEMAS[name], src, name)
+        streams = [feeds.read_stream(spark, os.path.join(src, n), n) for n in drops[0]]
+        feeds.start_day_reports(*streams, table, ckpt)
+    tables = [spark.createDataFrame(drops[0][n] + drops[1][n], SNAPSHOT_SCHEMAS[n]) for n in drops[0]]
+    sizes = {r.target_date: r.n_rows for r in feeds.read_day_report_sizes(spark, table).collect()}
+    assert set(sizes) == {r[0] for r in COV_1 + COV_2}
+    for day, n in sizes.items():
+        report = build_report(*tables, day, day)
+        want = [[report.header[c] for c in report.frame.columns]]
+        want += [["" if v is None else v for v in row] for row in report.frame.collect()]
+        assert read_document(os.path.join(table, "reports", f"target_date={day}")) == want and len(want) == n + 1
+
+
 def test_quarantine_resume(spark, tmp_path):
     src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
     clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
