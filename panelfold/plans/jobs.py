@@ -28,9 +28,9 @@ from panelfold.operators.reshape import merge_slices as _merge_slices
 from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import cleaning, panel, requests
-from panelfold.plans.report import build_report, export_period_report as _export_period_report
+from panelfold.plans.report import Report, build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_reports, reshape_report
-from panelfold.sources.sinks import checkpoint_dir, fresh_staging, job_target, write_report
+from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, write_csv_lines
 from panelfold.sources.snapshots import load_snapshots, read_arrivals, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
 from panelfold.functions.dates import is_valid_day
@@ -342,36 +342,50 @@ def report_from_panel(spark: SparkSession, tables_dir: str, period: str = APRIL)
     return reshape_report(rows, collect_dates(rows, low, high))
 
 
+def _export_period(spark: SparkSession, tables_dir: str, period: str, target: str) -> Report:
+    period_bounds(period)  # an invalid period is an error before anything is read
+    staging = fresh_staging(spark)
+    report, _ = _export_period_report(*_load(spark, tables_dir), period, target, staging=staging)
+    return report
+
+
 def export_period_report(
     spark: SparkSession, tables_dir: str, period: str = APRIL, target: str | None = None
 ) -> DataFrame:
     """Builds a period's report, replaces ``target`` with it and returns the report rows."""
-    period_bounds(period)  # an invalid period is an error before anything is read
     target = target or job_target(spark, tables_dir, "export_period_report")
-    staging = fresh_staging(spark)
-    report, _ = _export_period_report(*_load(spark, tables_dir), period, target, staging=staging)
-    return report.frame
+    return _export_period(spark, tables_dir, period, target).frame
 
 
 def export_day_report(
     spark: SparkSession, tables_dir: str, day: str = "20250407", target: str | None = None
 ) -> DataFrame:
-    """Builds and writes the one-day report of a snapshot day."""
-    return export_period_report(spark, tables_dir, day, target or job_target(spark, tables_dir, "export_day_report"))
+    """Builds and writes the one-day report of a snapshot day.
+
+    A day without covered rows writes nothing and returns the report's columns without rows.
+    """
+    report = _export_period(spark, tables_dir, day, target or job_target(spark, tables_dir, "export_day_report"))
+    return report.frame if report.dates else reshape_report(_day_long(spark, tables_dir, day), [day])
 
 
 def export_long_text(
     spark: SparkSession, tables_dir: str, period: str = APRIL, target: str | None = None
 ) -> DataFrame:
-    """Writes a period's long frame as spreadsheet-ready text; returns the written rows."""
+    """Writes a period's long frame as one spreadsheet-ready CSV document; returns the written rows.
+
+    A period without covered rows writes nothing.
+    """
     low, high = period_bounds(period)
-    cov, val, rat = _load(spark, tables_dir)
-    long = period_long_frame(cov, val, rat, low, high)
-    text = render_text(sort_report(long, [DATE, *ENTITY]))
-    if filter_period(cov, low, high).isEmpty():
-        return text
-    write_report(text, target or job_target(spark, tables_dir, "export_long_text"), check_empty=False)
-    return text
+    order = [DATE, *ENTITY]
+    staging = fresh_staging(spark)
+    text = render_text(period_long_frame(*_load(spark, tables_dir), low, high), empty_missing=False)
+    text.write.parquet(staging)
+    text = spark.read.schema(text.schema).parquet(staging)
+    if not text.isEmpty():
+        line = "concat_ws(',', " + ", ".join(csv_field_sql(q(c)) for c in text.columns) + ") AS _line"
+        target = target or job_target(spark, tables_dir, "export_long_text")
+        write_csv_lines(text.selectExpr(*order, line), target, text.columns, order)
+    return sort_report(text, order).selectExpr(*[f"coalesce({q(c)}, '') AS {q(c)}" for c in text.columns])
 
 
 def _month_periods(cov: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from panelfold.operators.periods import period_dates
 from panelfold.plans import jobs
 from panelfold.sources.snapshots import day_text
 from tests.conftest import tables_dir
+from tests.test_outputs import read_document
 
 
 def rows(df):
@@ -67,3 +68,18 @@ def test_every_request_is_written(spark, data_root, tmp_path):
     for sheet in jobs.latest_request_per_sheet(spark, folder).collect():
         copies = [spark.read.text(p).count() for p in (f"{target}/sheet={sheet.sheet}", f"{target}-requests/request={sheet.request_id}")]
         assert copies[0] == copies[1] == log[sheet.request_id].n_rows + 1
+
+
+def test_day_without_rows_keeps_columns_and_target(spark, data_root, tmp_path):
+    folder, target = tables_dir(data_root, "sf0.001"), str(tmp_path / "day")
+    full = jobs.export_day_report(spark, folder, "20250407", target)
+    before = read_document(target)
+    empty = jobs.export_day_report(spark, folder, "19990101", target)
+    assert len(empty.columns) == len(full.columns) == 27 and empty.count() == 0
+    assert read_document(target) == before and len(before) == full.count() + 1
+
+
+def test_long_text_is_one_document(spark, data_root, tmp_path):
+    target = str(tmp_path / "long")
+    text = jobs.export_long_text(spark, tables_dir(data_root, "sf0.001"), target=target)
+    assert read_document(target) == [text.columns] + [list(r) for r in text.collect()]
