@@ -103,9 +103,11 @@ class TextConvolution:
         return 1 / (1 + np.exp(-np.clip(self.scale * margin, -30, 30)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.05, seed: int = 7) -> TextConvolution:
+def train(texts: pa.Array, labels: np.ndarray, steps: int = 700, rate: float = 0.05, seed: int = 7) -> TextConvolution:
     """Trains on lower-cased texts with labels 0 and 1; a fifth of them calibrates the thresholds.
 
+    Weights are updated at least ``steps`` times, in whole passes, and both labels weigh the same.
+
     Without examples of both labels every score is 0.
     """
     rng = np.random.default_rng(seed)
@@ -150,7 +152,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
         weights[n][at] -= rate * slope / np.sqrt(squares[n][at])
 
     bias_square = 1e-3
-    for _ in range(epochs):
+    balance = totals.sum() / (2 * np.maximum(totals, 1))
+    for _ in range(-(-steps // len(parts))):
         for part in rng.permutation(len(parts)):
             words, y = parts[part], answers[part]
             full = np.flatnonzero(np.diff(words.first))
@@ -161,6 +164,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
             pooled = _per_text(responses, words.first, np.maximum)
             active = np.maximum(pooled, 0)
             error = 1 / (1 + np.exp(-np.clip(active @ model.output + model.bias, -30, 30))) - y
+            error *= balance[y]
             back = error[:, None] * model.output * (pooled > 0)
             step(len(weights) - 1, slice(None), active.T @ error / len(y) + 1e-4 * model.output)
             slope = float(error.mean())
