@@ -20,6 +20,12 @@ from panelfold.spec import DATE
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def broadcast_if_small(df: DataFrame, size: str = "1") -> DataFrame:
+    """Marks ``df`` for broadcast when the sum of ``size`` over its rows is at most ``BROADCAST_ROW_LIMIT``."""
+    total = df.agg(F.sum(F.expr(size))).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_ROW_LIMIT else df
+
+
 def period_bounds(period: str) -> tuple[str, str]:
     """``yyyyMMdd`` bounds of a typed period; raises ``ValueError`` when it is invalid.
 

@@ -29,8 +29,8 @@ from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
 from panelfold.plans import cleaning, panel, requests
 from panelfold.plans.report import Report, build_report, export_period_report as _export_period_report
-from panelfold.plans.report import export_period_reports, period_reports, reshape_report
-from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, write_csv_lines
+from panelfold.plans.report import export_period_reports, period_name, period_reports, reshape_report
+from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, passing_staging, write_csv_lines
 from panelfold.sources.snapshots import load_snapshots, read_arrivals, read_requests, read_snapshots, table_path
 from panelfold.spec import DATE, LINKS, METRICS, STANDARD_REPORT
 from panelfold.functions.dates import is_valid_day
@@ -403,11 +403,11 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
     """
     cov, val, rat = _load(spark, tables_dir)
     target = target or job_target(spark, tables_dir, "export_monthly_reports")
-    staging = fresh_staging(spark)
-    built = period_reports(cov, val, rat, _month_periods(cov), staging)
-    written = export_period_reports(built, target, {(r.low, r.high): [r.low[:6]] for r in built}, "month")
-    rows = [(rep.low[:6], len(rep.dates), written[rep.low[:6]], STANDARD_REPORT.width(len(rep.dates))) for rep in built]
-    return spark.createDataFrame(rows, "month string, n_dates long, n_rows long, n_columns long")
+    months = _month_periods(cov)
+    with passing_staging(spark) as staging:
+        built = period_reports(cov, val, rat, months, staging)
+        written = export_period_reports(built, target, months.select(period_name().alias("_period"), "month"), "month")
+    return written.withColumn("n_columns", STANDARD_REPORT.fixed_width + len(METRICS) * F.col("n_dates"))
 
 
 def export_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -418,18 +418,18 @@ def export_requested_reports(spark: SparkSession, tables_dir: str, target: str |
     cov, val, rat = _load(spark, tables_dir)
     reqs = _requests(spark, tables_dir)
     target = target or job_target(spark, tables_dir, "export_requested_reports")
-    staging = fresh_staging(spark)
-    return requests.serve_requests(reqs, cov, val, rat, target, staging)
+    with passing_staging(spark) as staging:
+        return requests.serve_requests(reqs, cov, val, rat, target, staging)
 
 
 def refresh_stale_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Rebuilds the sheets of :func:`export_requested_reports` that miss rows which arrived after their request."""
     target = target or job_target(spark, tables_dir, "export_requested_reports")
-    staging = fresh_staging(spark)
     tables = _load(spark, tables_dir)
-    return requests.refresh_stale_sheets(
-        _requests(spark, tables_dir), *tables, _arrivals(spark, tables_dir), target, staging
-    )
+    with passing_staging(spark) as staging:
+        return requests.refresh_stale_sheets(
+            _requests(spark, tables_dir), *tables, _arrivals(spark, tables_dir), target, staging
+        )
 
 
 # The panel table.

@@ -14,6 +14,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,17 @@ def fresh_staging(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark), "panelfold-stage", uuid.uuid4().hex)
 
 
+@contextmanager
+def passing_staging(spark: SparkSession) -> Iterator[str]:
+    """A new folder like that of :func:`fresh_staging`, removed when the block that uses it ends."""
+    folder = fresh_staging(spark)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_report(
     df: DataFrame,
     target: str,

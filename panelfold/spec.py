@@ -172,9 +172,12 @@ class ReportSpec:
 
     def width(self, n_dates: int) -> int:
         """Number of report columns for ``n_dates`` dates; no dates means no report."""
-        if n_dates == 0:
-            return 0
-        return 1 + len(self.keys) + len(self.metrics) * n_dates + len(self.latest)
+        return self.fixed_width + len(self.metrics) * n_dates if n_dates else 0
+
+    @property
+    def fixed_width(self) -> int:
+        """Number of report columns besides the metric blocks."""
+        return 1 + len(self.keys) + len(self.latest)
 
 
 STANDARD_REPORT = ReportSpec()

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelfold.operators.audits import bad_date_rows, clean_date_rows
 from panelfold.plans.report import export_period_reports, staged_reports
-from panelfold.sources.sinks import fresh_staging
+from panelfold.sources.sinks import passing_staging
 from panelfold.spec import CODE, DATE, LINKS, SNAPSHOT_SCHEMAS
 
 BATCH = "_batch"
@@ -220,13 +220,12 @@ def start_day_reports(
         tables = [
             stored.where(F.col("_feed") == name).select(*SNAPSHOT_SCHEMAS[name].fieldNames()) for name in feeds
         ]
-        # The reports' headers need the days: at most one per calendar day and odd spelling.
-        days = [r[0] for r in tables[0].select(DATE).distinct().collect()]
-        built = staged_reports(*tables, {(d, d): [d] for d in days}, fresh_staging(spark))
-        written = export_period_reports(built, os.path.join(table, "reports"), {(d, d): [d] for d in days}, DATE)
-        if written:
-            counts = spark.createDataFrame(list(written.items()), f"{DATE} string, n_rows long")
-            _replace_days(counts, os.path.join(table, "counts"))
+        days = tables[0].where(F.col(DATE).isNotNull()).select(F.col(DATE).alias("_period"), DATE).distinct()
+        with passing_staging(spark) as staging:
+            built = staged_reports(*tables, days, staging)
+            written = export_period_reports(built, os.path.join(table, "reports"), days, DATE)
+        if not written.isEmpty():
+            _replace_days(written.select(DATE, "n_rows"), os.path.join(table, "counts"))
 
     query = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     query = query.trigger(availableNow=True) if once else query

@@ -93,7 +93,7 @@ def test_report_plan_shape(spark, data_root):
 
 
 def test_period_reports_in_one_job(spark, tmp_path):
-    from panelfold.plans.report import export_period_reports, period_reports
+    from panelfold.plans.report import export_period_reports, period_name, period_reports
     from panelfold.spec import STANDARD_REPORT
 
     cov, val, rat = frames(spark)
@@ -102,14 +102,16 @@ def test_period_reports_in_one_job(spark, tmp_path):
         "start_date string, end_date string",
     ).selectExpr("CAST(start_date AS DATE) AS start_date", "CAST(end_date AS DATE) AS end_date")
     built = period_reports(cov, val, rat, periods, str(tmp_path / "stage"))
-    assert [(r.low, r.high) for r in built] == [("20250801", "20250831"), ("20250901", "20250930")]
-    names = {(r.low, r.high): [r.low[:6], r.low[:6] + " copy"] for r in built}
-    written = export_period_reports(built, str(tmp_path / "out"), names, "month")
-    assert written == {"202508": 7, "202508 copy": 7, "202509": 1, "202509 copy": 1}
-    for r in built:
-        single = build_report(cov, val, rat, r.low, r.high)
+    bounds = [("20250801", "20250831"), ("20250901", "20250930")]
+    assert sorted(r._period for r in built.periods.collect()) == ["-".join(b) for b in bounds]
+    month = period_name().substr(1, 6)
+    names = periods.select(period_name().alias("_period"), F.explode(F.array(month, F.concat(month, F.lit(" copy")))).alias("month"))
+    written = {r.month: (r.n_dates, r.n_rows) for r in export_period_reports(built, str(tmp_path / "out"), names, "month").collect()}
+    assert {m: n for m, (_, n) in written.items()} == {"202508": 7, "202508 copy": 7, "202509": 1, "202509 copy": 1}
+    for low, high in bounds:
+        single = build_report(cov, val, rat, low, high)
         want = [[single.header[c] for c in single.frame.columns]]
         want += [["" if v is None else v for v in row] for row in single.frame.collect()]
-        for name in names[(r.low, r.high)]:
+        for name in (low[:6], low[:6] + " copy"):
             assert read_document(str(tmp_path / "out" / f"month={name}")) == want
-            assert len(want[0]) == STANDARD_REPORT.width(len(r.dates))
+            assert len(want[0]) == STANDARD_REPORT.width(written[name][0])
