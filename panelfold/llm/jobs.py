@@ -61,8 +61,7 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str, model_path: str |
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, summed log-probability of each word given its neighbours, and the mean."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = documents.select("doc_id", pseudo_likelihood(F.col("text"), train_masked_model(documents)).alias("_s"))
-    return scored.select("doc_id", "_s.*").withColumn(
+    return pseudo_likelihood(documents, train_masked_model(documents)).withColumn(
         "mean_log_likelihood", F.try_divide("log_likelihood", F.col("n_words"))
     )
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -17,6 +18,7 @@ from panelfold.llm.near_duplicates import near_duplicates
 from panelfold.llm.sentencepieces import encode_and_decode
 from panelfold.llm.token_counts import count_tokens, pieces_of
 from panelfold.llm.vector_search import top_k
+from panelfold.llm.words import LETTERS_ONLY, split_words
 
 # Made-up texts, odd ones included.
 ODD = [None, "", " ", "x ", "a  b\n c ▁d", "<s> </s>", "\x00é😀", "word " * 3000, "long" * 5000, "same text", "same text"]
@@ -173,12 +175,29 @@ def test_likelihood_prefers_word_order(spark):
     shuffled = " ".join(np.random.default_rng(5).permutation(ordered.split()))
     df = documents(spark, [ordered] * 60 + [None, ""])
     model = likelihood.train_masked_model(df, passes=3)
-    scored = documents(spark, [ordered, shuffled, None]).select("doc_id", likelihood.pseudo_likelihood(F.col("text"), model).alias("s"))
-    found = {r.doc_id: r.s for r in scored.collect()}
+    found = {r.doc_id: r for r in likelihood.pseudo_likelihood(documents(spark, [ordered, shuffled, None]), model).collect()}
     assert found[0].n_words == found[1].n_words == 200 and found[2].n_words == found[2].log_likelihood == 0
     assert found[0].log_likelihood > found[1].log_likelihood + 20
 
 
+def test_every_rare_word_has_its_own_likelihood(spark):
+    # Made-up words: 1000 frequent ones fill the tokens, "r..." occur 1 to 4 times, "unseen..." never.
+    rare = {f"r{i}": 1 + i % 4 for i in range(400)}
+    texts = [" ".join(f"f{i}" for i in range(1000))] * 5 + [" ".join([w] * n) for w, n in rare.items()]
+    model = likelihood.train_masked_model(documents(spark, texts))
+    asked = [*rare, *(f"unseen{i}" for i in range(100))]
+    found = {asked[r.doc_id]: r.log_likelihood for r in likelihood.pseudo_likelihood(documents(spark, asked), model).collect()}
+    hashes = split_words(pa.array(asked), LETTERS_ONLY).hashes
+    of_class = {}
+    for word, h in zip(asked, hashes):
+        of_class.setdefault(int(h) % likelihood.SHARED, []).append(word)
+    for words in of_class.values():
+        # Alone in a text, words of one class differ by their counts only.
+        base = [found[w] - np.log(rare.get(w, 1)) for w in words]
+        assert base == pytest.approx([base[0]] * len(base), abs=1e-5)
+    assert len(found) == len(asked)
+
+
 def test_digests_are_of_plain_bytes(spark):
     row = encode_and_decode(documents(spark, ["hello"]), piece_model()).select(F.sha2("ids", 256).alias("d"), "ids").first()
     assert row.d == hashlib.sha256(row.ids).hexdigest()
