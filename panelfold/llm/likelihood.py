@@ -3,7 +3,7 @@
 The most frequent words have tokens of their own; all others share a few
 classes by hash.  A small network sees two words on either side of a masked
 one and gives a distribution over these tokens.  It is trained with numpy
-on masked positions of every text, each partition on its own texts, and the
+on every word of every text, each partition on its own texts, and the
 partitions' weights are averaged after every pass.  A word's probability is
 that of its token times the word's share of the token's occurrences, which
 comes from a table of all the corpus's words.
@@ -131,20 +131,24 @@ class WindowNetwork:
         found = outer_logs[np.arange(len(targets)), group]
         order = np.argsort(group, kind="stable")
         bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        back = np.zeros_like(hidden) if rate else None
-        for g in range(GROUPS):
-            rows = order[bounds[g] : bounds[g + 1]]
-            if not len(rows):
-                continue
-            logs = _log_softmax(hidden[rows] @ inner[g] + inner_bias[g])
-            found[rows] += logs[np.arange(len(rows)), member[rows]]
-            if rate:
-                error = np.exp(logs)
-                error[np.arange(len(rows)), member[rows]] -= 1
-                back[rows] = error @ inner[g].T
-                inner[g] -= rate * (hidden[rows].T @ error) / np.sqrt(len(rows) * len(targets))
-                inner_bias[g] -= rate * error.sum(axis=0) / np.sqrt(len(rows) * len(targets))
+        parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+        sorted_hidden, wanted = hidden[order], (np.arange(len(targets)), member[order])
+        logs = np.empty((len(targets), GROUPS), np.float32)
+        for g, rows in parts:
+            logs[rows] = sorted_hidden[rows] @ inner[g] + inner_bias[g]
+        logs = _log_softmax(logs)
+        found[order] += logs[wanted]
         if rate:
+            error = np.exp(logs)
+            error[wanted] -= 1
+            sorted_back = np.empty_like(hidden)
+            for g, rows in parts:
+                step = rate / np.sqrt((rows.stop - rows.start) * len(targets))
+                sorted_back[rows] = error[rows] @ inner[g].T
+                inner[g] -= np.float32(step) * (sorted_hidden[rows].T @ error[rows])
+                inner_bias[g] -= np.float32(step) * error[rows].sum(axis=0)
+            back = np.empty_like(hidden)
+            back[order] = sorted_back
             error = np.exp(outer_logs)
             error[np.arange(len(targets)), group] -= 1
             back += error @ outer.T
@@ -169,9 +173,9 @@ class MaskedModel:
 
 
 def train_masked_model(
-    documents: DataFrame, text: str = "text", passes: int = 2, masked: int = 8, batch: int = 1024, rate: float = 0.5
+    documents: DataFrame, text: str = "text", passes: int = 2, batch: int = 1024, rate: float = 0.5
 ) -> MaskedModel:
-    """Trains on one of ``masked`` words of every text, other ones in each pass; all texts take part."""
+    """Trains on every word of every text once: each pass predicts its share of the words, other ones than the others."""
     checkpoint_dir(documents.sparkSession)
     lower = documents.select(F.lower(text).alias("text"))
     counts = word_counts(documents, text).checkpoint()
@@ -190,7 +194,7 @@ def train_masked_model(
                     tokens, _ = vocabulary.look_up(words.hashes)
                     windows = Windows(tokens, words)
                     drawn = mix(np.arange(len(tokens), dtype=np.uint64) + words.hashes)
-                    rows = np.flatnonzero(drawn % np.uint64(masked) == turn % masked)
+                    rows = np.flatnonzero(drawn % np.uint64(passes) == turn)
                     # In an order of their own, so that a step doesn't see a single text.
                     rows = rows[np.argsort(mix(drawn[rows]))]
                     for at in range(0, len(rows), batch):

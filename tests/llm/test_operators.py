@@ -198,6 +198,15 @@ def test_every_rare_word_has_its_own_likelihood(spark):
     assert len(found) == len(asked)
 
 
+def test_likelihood_learns_from_a_single_word(spark):
+    df = documents(spark, ["alone", "", None])
+    before, after = (
+        likelihood.pseudo_likelihood(df, likelihood.train_masked_model(df, **options)).where("doc_id = 0").first().log_likelihood
+        for options in ({"passes": 0}, {})
+    )
+    assert after > before
+
+
 def test_digests_are_of_plain_bytes(spark):
     row = encode_and_decode(documents(spark, ["hello"]), piece_model()).select(F.sha2("ids", 256).alias("d"), "ids").first()
     assert row.d == hashlib.sha256(row.ids).hexdigest()
