@@ -124,7 +124,8 @@ def train(x: np.ndarray, labels: np.ndarray, epochs: int = 60, rate: float = 3e-
     mean = x.mean(axis=0) if len(x) else np.zeros(width)
     spread = x.std(axis=0) + 1e-6 if len(x) else np.ones(width)
     weights = [rng.normal(0, width**-0.5, (width, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
-    weights[2] = rng.normal(0, HIDDEN**-0.5, HIDDEN)
+    if len(labels):
+        weights[2] = rng.normal(0, HIDDEN**-0.5, HIDDEN)
     order = rng.permutation(len(labels))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
     scaled = np.clip((x - mean) / spread, -8, 8)

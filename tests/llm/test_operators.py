@@ -182,6 +182,12 @@ def test_likelihood_prefers_word_order(spark):
 
 def test_every_rare_word_has_its_own_likelihood(spark):
     # Made-up words: 1000 frequent ones fill the tokens, "r..." occur 1 to 4 times, "unseen..." never.
+def test_quality_without_labels_is_even():
+    x = np.random.default_rng(4).normal(0, 1, (50, quality.SIZE + 3))
+    network = quality.train(x[:0], np.zeros(0, int))
+    assert (network.scores(x) == 0.5).all()
+
+
     rare = {f"r{i}": 1 + i % 4 for i in range(400)}
     texts = [" ".join(f"f{i}" for i in range(1000))] * 5 + [" ".join([w] * n) for w, n in rare.items()]
     model = likelihood.train_masked_model(documents(spark, texts))
