@@ -19,7 +19,7 @@ from panelfold.llm.near_duplicates import near_duplicates
 from panelfold.llm.quality import quality, train_quality
 from panelfold.llm.sentencepieces import encode_and_decode
 from panelfold.llm.toxicity import toxicity, train_toxicity
-from panelfold.sources.sinks import checkpoint_dir
+from panelfold.sources.sinks import checkpoint_dir, fresh_staging
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +32,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.where(quality(F.col("text"), train_quality(docs, read_table(spark, sf_dir, "labels"))) >= 0.5)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a ``_row`` of their own, written so that it stays the same; ids can be null or repeated."""
+    path = fresh_staging(spark)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies, that with the least id; a repeated row stays once."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each class of near copies, that with the least id, null last; a repeated row stays once."""
+    keyed = _with_row_keys(spark, docs)
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    return keyed.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = mix_sources(sized, repeating_weights(docs)).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    keyed = _with_row_keys(spark, docs)
+    sized = keyed.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mix_sources(sized, repeating_weights(keyed), keep=("_row",))
+    copies = mixed.where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

@@ -111,14 +111,15 @@ def source_tilts(
 
 
 def mix_sources(
-    documents: DataFrame, weights: DataFrame, total: float = 1.5, most: int = 2, splits: int = 32
+    documents: DataFrame, weights: DataFrame, total: float = 1.5, most: int = 2, splits: int = 32, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """How often the mix takes each document.
 
     ``documents`` has ``doc_id``, ``source`` and ``size`` (words; null counts
     as 0), ``weights`` a positive ``weight`` for each source, null included.
     Returns one row per document: ``doc_id, source, size, source_size,
-    target, copies``.  Documents of sources without a weight are left out.
+    target, copies`` and the columns named in ``keep``.  Documents of sources
+    without a weight are left out.
     Copies never exceed ``most``, and reruns give the same ones.  Repeated
     rows count each for itself.
 
@@ -131,6 +132,7 @@ def mix_sources(
         "source",
         F.coalesce(F.col("size").cast("long"), F.lit(0).cast("long")).alias("size"),
         F.pmod(F.xxhash64("doc_id"), F.lit(splits).cast("long")).alias("part"),
+        *keep,
     ).checkpoint()
     cells = docs.groupBy("source", "size", "part").agg(F.count("*").alias("n")).checkpoint()
     sources = cells.groupBy("source").agg(
@@ -161,7 +163,7 @@ def mix_sources(
     return (
         docs.join(placed, same)
         .withColumn("_nth", nth)
-        .select("doc_id", "source", "size", "source_size", "target", (after - so_far).cast("int").alias("copies"))
+        .select("doc_id", "source", "size", "source_size", "target", (after - so_far).cast("int").alias("copies"), *keep)
     )
 
 

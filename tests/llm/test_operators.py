@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import models
 
+import corpus_pipeline
 from panelfold.llm import chats, fingerprints, likelihood, mixing, quality, toxicity
 from panelfold.llm.jobs import piece_model
 from panelfold.llm.near_duplicates import near_duplicates
@@ -113,6 +114,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_stages_keep_documents_with_null_or_shared_ids(spark):
+    # Made-up ids and texts; the first and the last text are the same.
+    rows = [(None, prose(1, 50)), (None, prose(2, 50)), (7, prose(3, 50)), (7, prose(4, 90)), (3, prose(1, 50))]
+    df = spark.createDataFrame([(i, t, None, "a") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(rows[1:]) and kept.count() == 4
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, "").collect()
+    # The mix takes one and a half times all words.
+    assert {(r.doc_id, r.text) for r in mixed} == set(rows[1:]) and len(mixed) > 4
+
+
 def test_fingerprints(spark):
     texts = [prose(1, 400), prose(2, 400), None, "", "short", prose(1, 400)]
     texts.append(texts[0][:1000] + texts[1][1000:])
@@ -170,6 +182,12 @@ def test_classifiers_take_odd_rows(spark):
             assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_without_labels_is_even():
+    x = np.random.default_rng(4).normal(0, 1, (50, quality.SIZE + 3))
+    network = quality.train(x[:0], np.zeros(0, int))
+    assert (network.scores(x) == 0.5).all()
+
+
 def test_likelihood_prefers_word_order(spark):
     ordered = " ".join(["red green blue black white"] * 40)
     shuffled = " ".join(np.random.default_rng(5).permutation(ordered.split()))
@@ -180,14 +198,17 @@ def test_likelihood_prefers_word_order(spark):
     assert found[0].log_likelihood > found[1].log_likelihood + 20
 
 
-def test_every_rare_word_has_its_own_likelihood(spark):
-    # Made-up words: 1000 frequent ones fill the tokens, "r..." occur 1 to 4 times, "unseen..." never.
-def test_quality_without_labels_is_even():
-    x = np.random.default_rng(4).normal(0, 1, (50, quality.SIZE + 3))
-    network = quality.train(x[:0], np.zeros(0, int))
-    assert (network.scores(x) == 0.5).all()
+def test_likelihood_learns_from_a_single_word(spark):
+    df = documents(spark, ["alone", "", None])
+    before, after = (
+        likelihood.pseudo_likelihood(df, likelihood.train_masked_model(df, **options)).where("doc_id = 0").first().log_likelihood
+        for options in ({"passes": 0}, {})
+    )
+    assert after > before
 
 
+def test_every_rare_word_has_its_own_likelihood(spark):
+    # Made-up words: 1000 frequent ones fill the tokens, "r..." occur 1 to 4 times, "unseen..." never.
     rare = {f"r{i}": 1 + i % 4 for i in range(400)}
     texts = [" ".join(f"f{i}" for i in range(1000))] * 5 + [" ".join([w] * n) for w, n in rare.items()]
     model = likelihood.train_masked_model(documents(spark, texts))
@@ -204,15 +225,6 @@ def test_quality_without_labels_is_even():
     assert len(found) == len(asked)
 
 
-def test_likelihood_learns_from_a_single_word(spark):
-    df = documents(spark, ["alone", "", None])
-    before, after = (
-        likelihood.pseudo_likelihood(df, likelihood.train_masked_model(df, **options)).where("doc_id = 0").first().log_likelihood
-        for options in ({"passes": 0}, {})
-    )
-    assert after > before
-
-
 def test_digests_are_of_plain_bytes(spark):
     row = encode_and_decode(documents(spark, ["hello"]), piece_model()).select(F.sha2("ids", 256).alias("d"), "ids").first()
     assert row.d == hashlib.sha256(row.ids).hexdigest()
