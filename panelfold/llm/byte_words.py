@@ -1,0 +1,100 @@
+"""Byte-level BPE encoding with a table of distinct words.
+
+The usual byte-level split pattern lets a space stand only at the beginning
+of a pre-token or among other white space.  So a text can be cut before
+every space that follows a character other than white space, and each
+distinct word behind such a cut is encoded once.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import re
+
+import numpy as np
+from tokenizers import Tokenizer
+
+from panelfold.llm.sentencepieces import packed
+
+_CUT = re.compile(r"(?<=\S) ")
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in
+    ascending order for the characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
+
+
+class ByteWords:
+    """Packed ids of whole texts under a ``tokenizers`` file, given by its content.
+
+    ``special`` says whether the strings of special tokens become those
+    tokens.  The table is emptied when it holds ``max_words``, and words
+    longer than ``max_chars`` are never kept, so its memory is bounded.
+    Files with another split or a normaliser are used on whole texts.
+    """
+
+    def __init__(self, tokenizer: str, special: bool = True, max_words: int = 300_000, max_chars: int = 64):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = not special
+        self.max_words, self.max_chars = max_words, max_chars
+        rules = json.loads(tokenizer)
+        split = rules.get("pre_tokenizer") or {}
+        self.splits = (
+            split.get("type") == "ByteLevel"
+            and split.get("use_regex", True)
+            and not split.get("add_prefix_space", True)
+            and not rules.get("normalizer")
+            and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in rules["added_tokens"])
+        )
+        self.ids: dict[str, bytes] = {}
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes each id stands for."""
+        alphabet = byte_alphabet()
+        pieces = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return [bytes(alphabet[c] for c in p) if p and set(p) <= alphabet.keys() else (p or "").encode() for p in pieces]
+
+    def _segment(self, texts: list[str]) -> list[bytes]:
+        return [packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _spaced(self, text: str) -> bytes:
+        """Ids of a space and the text."""
+        spaced = " " + text
+        if _SPACE_AFTER_SPACE.search(spaced):
+            words = _CUT.split(spaced)
+            words[0] = words[0][1:]
+        else:
+            words = text.split(" ")
+        new = list(set(words).difference(self.ids))
+        if len(self.ids) + len(new) > self.max_words:
+            self.ids = {}
+            new = list(set(words))
+        found = dict(zip(new, self._segment([" " + w for w in new]))) if new else {}
+        long = {w: found.pop(w) for w in new if len(w) > self.max_chars}
+        self.ids.update(found)
+        if long:
+            return b"".join([long[w] if w in long else self.ids[w] for w in words])
+        return b"".join(map(self.ids.__getitem__, words))
+
+    def encode(self, texts: list[str], after_space: bool = False) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers, with a space put before it if asked for."""
+        if not self.splits:
+            return self._segment([" " + t for t in texts] if after_space else texts)
+        if after_space:
+            return [self._spaced(t) for t in texts]
+        cuts = [_CUT.search(t) for t in texts]
+        heads = self._segment([t[: cut.start()] if cut else t for t, cut in zip(texts, cuts)])
+        return [head + self._spaced(t[cut.end() :]) if cut else head for t, cut, head in zip(texts, cuts, heads)]
+
+
+def unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, "<u4")

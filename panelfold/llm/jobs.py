@@ -17,11 +17,14 @@ from panelfold.llm.near_duplicates import near_duplicates
 from panelfold.llm.quality import quality, train_quality
 from panelfold.llm.sentencepieces import encode_and_decode
 from panelfold.llm.token_counts import count_tokens, pieces_of
+from panelfold.llm.token_files import read_tokens, write_tokens
 from panelfold.llm.toxicity import toxicity, train_toxicity
 from panelfold.llm.vector_search import top_k
+from panelfold.sources.sinks import fresh_staging
 from panelfold.sources.snapshots import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,6 +37,12 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_tokenizer(path: str | None = None) -> str:
+    """Content of a byte-level ``tokenizers`` file, by default the one in the folder ``TOKENIZER_DIR``."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_digests(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the text they decode to."""
     coded = encode_and_decode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model(model_path))
@@ -104,3 +113,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
+
+
+def written_tokens(
+    spark: SparkSession, tables_dir: str, target: str | None = None, tokenizer_path: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Writes the token ids of all documents as files of compressed planes and tells per document what they hold.
+
+    ``end_id`` follows every document.  Without a ``target`` the files go to a
+    new folder in shared storage.
+    """
+    folder = target or fresh_staging(spark)
+    write_tokens(read_table(spark, tables_dir, "documents"), folder, byte_tokenizer(tokenizer_path), end_id)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
