@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfold.llm.alignment import align_tokens
 from panelfold.llm.likelihood import pseudo_likelihood, train_masked_model
 from panelfold.llm.mixing import mix_sources, repeating_weights, word_count
 from panelfold.llm.near_duplicates import near_duplicates
@@ -126,3 +127,10 @@ def written_tokens(
     folder = target or fresh_staging(spark)
     write_tokens(read_table(spark, tables_dir, "documents"), folder, byte_tokenizer(tokenizer_path), end_id)
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(
+    spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Per document: how the tokens of a byte-level tokenizer and of a SentencePiece model line up."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), byte_tokenizer(tokenizer_path), piece_model(model_path))
