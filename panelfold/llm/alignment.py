@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelfold.llm.byte_words import ByteWords
+from panelfold.llm.byte_bpe import ByteTokens
 from panelfold.llm.sentencepieces import MARK, WordTable
 from panelfold.llm.words import text_slices
 from panelfold.sources.sinks import fresh_staging
 
 SECTION_TOKENS = 512
 SECTION_TRIES = 32
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MOST_SENT = 1 << 20  # pairs whose counts every task gets; the others are joined
 MOST_HELD = 1 << 21  # distinct pairs that a task holds while it counts
 
@@ -57,6 +57,11 @@ def piece_bytes(table: WordTable) -> list[bytes]:
     ]
 
 
+def pair_type(n_a: int, n_b: int) -> str:
+    """The integers that hold a pair of ids, ``a * n_b + b``."""
+    return "<u8" if n_a * n_b >> 32 else "<u4"
+
+
 def sections(a_ends: np.ndarray, b_ends: np.ndarray, tokens: int = SECTION_TOKENS) -> list[tuple[int, int]]:
     """How many tokens of A and of B lie before each section of one document.
 
@@ -120,8 +125,8 @@ class Aligner:
     """Aligns batches of texts; one per task."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        self.a_words, self.b_words = ByteWords(tokenizer, special=False), WordTable(model, 300_000)
-        a_tokens, b_tokens = self.a_words.token_bytes(), piece_bytes(self.b_words)
+        self.a_tokens, self.b_words = ByteTokens(tokenizer, special=False), WordTable(model, 200_000)
+        a_tokens, b_tokens = self.a_tokens.octets, piece_bytes(self.b_words)
         self.a, self.b = Vocabulary(a_tokens), Vocabulary(b_tokens)
         # Each id as text, followed by what can stand behind it within and at the end of a group.
         self.labels = np.array(
@@ -131,7 +136,7 @@ class Aligner:
     def _checked(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of A and B per text, none where the tokens of either don't give back a space and the text."""
         none = np.zeros(0, "<u4")
-        a = [np.frombuffer(ids, "<u4") for ids in self.a_words.encode(texts, after_space=True)]
+        a = [self.a_tokens.encode(" " + t) for t in texts]
         b = [np.frombuffer(self.b_words.encode(t), "<u4") for t in texts]
         for n, text in enumerate(texts):
             spaced = b" " + text.encode()
@@ -175,7 +180,7 @@ class Aligner:
                     "n_groups": int(group_at[n + 1] - group_at[n]),
                     "n_links": len(own),
                     "groups_sha256": hashlib.sha256(groups.encode()).hexdigest() if groups else "",
-                    "pairs": own.astype("<u8" if n_a * n_b >> 32 else "<u4").tobytes(),
+                    "pairs": own.astype(pair_type(n_a, n_b)).tobytes(),
                 }
             )
         return rows
@@ -249,9 +254,8 @@ def align_tokens(documents: DataFrame, tokenizer: str, model: bytes, text: str =
     )
     rows = spark.read.parquet(f"{stage}/aligned")
 
-    words = ByteWords(tokenizer)
     n_b = WordTable(model).processor.vocab_size()
-    dtype = "<u8" if words.tokenizer.get_vocab_size() * n_b >> 32 else "<u4"
+    dtype = pair_type(len(ByteTokens(tokenizer).octets), n_b)
     count_pairs(rows, dtype).write.parquet(f"{stage}/counts")
     counts = spark.read.parquet(f"{stage}/counts")
     b = F.col("pair") % n_b

@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfold.llm.byte_words import ByteWords
+from panelfold.llm.byte_bpe import ByteTokens
 from panelfold.llm.words import text_slices
 
 MAGIC = b"PLANES01"
@@ -186,8 +186,8 @@ def write_tokens(
     store = folder.rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = ByteWords(tokenizer)
-        end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
+        tokens = ByteTokens(tokenizer)
+        end = np.array([] if end_id is None else [end_id], "<u4")
         part, number = TaskContext.get().partitionId(), 0
         system, base = fs.FileSystem.from_uri(store)
         out = writer = name = None
@@ -204,13 +204,13 @@ def write_tokens(
             for texts in text_slices(batch.column(1)):
                 doc_ids = batch.column(0).slice(at, len(texts)).to_pylist()
                 at += len(texts)
-                for doc_id, ids in zip(doc_ids, words.encode(texts.to_pylist())):
+                for doc_id, content in zip(doc_ids, texts.to_pylist()):
                     if writer is None:
                         name = f"{part:05d}-{number:05d}-{uuid.uuid4().hex}.planes"
                         system.create_dir(base)
                         out = system.open_output_stream(f"{base}/{name}")
                         writer = PlaneWriter(out, width)
-                    writer.add(doc_id, np.frombuffer(ids + end, "<u4"))
+                    writer.add(doc_id, np.concatenate([tokens.encode(content), end]))
                     if writer.n_ids >= file_ids:
                         yield closed()
                         writer, number = None, number + 1
