@@ -74,7 +74,7 @@ def _grafted(totals: DataFrame, forest: DataFrame, half: int) -> DataFrame:
         .agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
     )
     paths = forest.where((F.col("depth") % (2 * half) == 0) & (F.size("seq") == half)).select(
-        F.element_at("seq", -1)["name"].alias("_cut"), F.col("seq.name").alias("_path")
+        F.try_element_at("seq", F.lit(-1))["name"].alias("_cut"), F.col("seq.name").alias("_path")
     )
     added = hung.join(paths, "_cut").select(F.explode("_path").alias("name"), "n_leaves", "saved_tokens")
     return (
@@ -153,7 +153,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     """
     checkpoint_dir(conversations.sparkSession)
     whole = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), prefix_names(F.col("turns")).alias("seq")).checkpoint()
-    members = whole.select(F.coalesce(F.element_at("seq", -1)["name"], F.lit(ROOT)).alias("name"), "conv_id")
+    members = whole.select(F.coalesce(F.try_element_at("seq", F.lit(-1))["name"], F.lit(ROOT)).alias("name"), "conv_id")
 
     deepest = whole.agg(F.max(F.size("seq"))).first()[0] or 0
     height = 1 << max(deepest - 1, 0).bit_length()
