@@ -97,10 +97,11 @@ def test_doubles_print_as_python(spark):
             v = rng.uniform(-1, 1) * 10 ** rng.randint(-20, 15)
         else:
             v = struct.unpack("d", rng.getrandbits(64).to_bytes(8, "little"))[0]
-        # Normal doubles below 1e16; beyond that the JVM's digits can differ in the
-        # 17th significant digit.
-        if math.isfinite(v) and 2.3e-308 < abs(v) < 1e16:
+        if math.isfinite(v) and abs(v) > 2.3e-308:  # normal doubles
             values.append(v)
+    values += [rng.choice((-1, 1)) * 10 ** rng.uniform(16, 23) for _ in range(20000)]
+    values += [float(rng.randrange(10**16, 10**19)) for _ in range(20000)]
+    values += [2.0**n for n in range(-1020, 1020)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.x for r in with_value_text(df).collect()]
     bad = [(repr(v), g) for v, g in zip(values, got) if repr(v) != g]
