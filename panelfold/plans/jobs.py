@@ -385,7 +385,7 @@ def export_long_text(
     if not text.isEmpty():
         line = "concat_ws(',', " + ", ".join(csv_field_sql(q(c)) for c in text.columns) + ") AS _line"
         target = target or job_target(spark, tables_dir, "export_long_text")
-        write_csv_lines(text.selectExpr(*order, line), target, text.columns, order)
+        write_csv_lines(text, target, text.columns, order, lambda rows: rows.selectExpr(line))
     return sort_report(text, order).selectExpr(*[f"coalesce({q(c)}, '') AS {q(c)}" for c in text.columns])
 
 

@@ -14,7 +14,7 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -154,26 +154,21 @@ def csv_field_sql(expr: str) -> str:
     return f"IF({needs}, concat('\"', replace({v}, '\"', '\"\"'), '\"'), {v})"
 
 
-def write_csv_lines(lines: DataFrame, target: str, header: list[str], order_by: list[str]) -> int:
-    """Replaces ``target`` with CSV text: the header line, then ``lines._line`` ordered by ``order_by``.
-
-    ``lines`` carries the finished line of each row in ``_line`` and the sort
-    columns; they are sorted ascending with NULLs last in a distributed sort.
-    The target is one CSV document split over part files: read in name order
-    they give the header once, then the rows in order.  Returns the number of
-    rows written, header excluded.
+def write_csv_lines(
+    rows: DataFrame, target: str, header: list[str], order_by: list[str], line: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Replaces ``target`` with CSV text: the header line, then one line per row, ordered by ``order_by``.
+
+    Rows are sorted ascending with NULLs last in a distributed sort.  ``line``
+    turns the sorted rows into a frame with the finished line of each in
+    ``_line``; a sort samples its input first, so building lines before it
+    would build each twice.  The target is one CSV document split over part
+    files: read in name order they give the header once, then the rows in
+    order.  Returns the number of rows written, header excluded.
     """
-    spark = lines.sparkSession
-    head_line = ",".join(csv_field(h) for h in header)
-    cols = [f.name for f in lines.schema.fields if f.name in order_by]
-    head = spark.createDataFrame([(0, head_line)], "_h int, _line string").selectExpr(
-        "_h", *[f"CAST(NULL AS {lines.schema[c].dataType.simpleString()}) AS {q(c)}" for c in cols], "_line"
-    )
-    body = lines.selectExpr("1 AS _h", *[q(c) for c in cols], "_line")
-    ordered = head.unionByName(body).orderBy(
-        F.col("_h"), *[F.col(f"`{c}`").asc_nulls_last() for c in order_by]
-    )
+    head = rows.sparkSession.createDataFrame([(",".join(csv_field(h) for h in header),)], "_line string")
     obs = Observation()
-    out = ordered.observe(obs, F.count(F.when(F.col("_h") == 1, F.lit(1))).alias("rows")).select("_line")
-    out.write.mode("overwrite").option("lineSep", "\n").text(target)
+    body = line(rows.orderBy(*[F.col(q(c)).asc_nulls_last() for c in order_by])).select("_line")
+    body = body.observe(obs, F.count(F.lit(1)).alias("rows"))
+    head.coalesce(1).union(body).write.mode("overwrite").option("lineSep", "\n").text(target)
     return int(obs.get["rows"])
