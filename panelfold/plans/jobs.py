@@ -27,7 +27,7 @@ from panelfold.operators.reshape import label_metrics as _label_metrics
 from panelfold.operators.reshape import merge_slices as _merge_slices
 from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
-from panelfold.plans import cleaning, panel, requests
+from panelfold.plans import cleaning, panel, requests, restore
 from panelfold.plans.report import Report, build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_name, period_reports, reshape_report
 from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, passing_staging, write_csv_lines
@@ -433,6 +433,17 @@ def refresh_stale_sheets(spark: SparkSession, tables_dir: str, target: str | Non
         )
 
 
+def restore_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuilds every requested report as it stood when it was requested, as ``<target>/request=<id>``; logs the outcomes."""
+    target = target or job_target(spark, tables_dir, "restore_requested_reports")
+    checkpoint_dir(spark)
+    tables = _load(spark, tables_dir)
+    with passing_staging(spark) as staging:
+        return restore.restore_requests(
+            _requests(spark, tables_dir), *tables, _arrivals(spark, tables_dir), target, staging
+        )
+
+
 # The panel table.
 
 
@@ -457,6 +468,13 @@ def catch_up_panel(
     return panel.catch_up_panel(*_load(spark, tables_dir), _arrivals(spark, tables_dir), since, target)
 
 
+def panel_revisions(
+    spark: SparkSession, tables_dir: str, since: str = "2025-06-01 00:00:00 UTC", before: str = "20250601"
+) -> DataFrame:
+    """Panel figures of days below ``before`` that rows stored since the panel's last build filled in or contradicted."""
+    return restore.panel_revisions(*_load(spark, tables_dir), _arrivals(spark, tables_dir), since, before)
+
+
 # Streams.
 
 
