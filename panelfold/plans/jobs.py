@@ -27,7 +27,7 @@ from panelfold.operators.reshape import label_metrics as _label_metrics
 from panelfold.operators.reshape import merge_slices as _merge_slices
 from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
-from panelfold.plans import cleaning, panel, requests, restore
+from panelfold.plans import cleaning, figures, panel, requests, restore
 from panelfold.plans.report import Report, build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_name, period_reports, reshape_report
 from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, passing_staging, write_csv_lines
@@ -475,6 +475,26 @@ def panel_revisions(
     return restore.panel_revisions(*_load(spark, tables_dir), _arrivals(spark, tables_dir), since, before)
 
 
+# Stored figures.
+
+
+def audit_suspect_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored figures more than twice, or less than half, what is usual for their code on the days around them."""
+    _, val, rat = _load(spark, tables_dir)
+    return figures.suspect_figures(val, rat)
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each code's price history in segments of one level, to show which days compare."""
+    return figures.price_level_shifts(read_valuation_snapshots(spark, tables_dir))
+
+
+def sector_ranges_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual range of each valuation ratio per sector for every requested period."""
+    checkpoint_dir(spark)
+    return figures.sector_ranges(_requests(spark, tables_dir), read_valuation_snapshots(spark, tables_dir))
+
+
 # Streams.
 
 
