@@ -96,9 +96,13 @@ class Windows:
         return self._padded[self._at[rows][:, None] + np.array(OFFSETS)]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By row, the logarithm of the wanted column's share, and what gives all shares when divided: parts and their sum."""
+    x -= x.max(axis=1, keepdims=True)
+    picked = x[np.arange(len(x)), wanted]
+    parts = np.exp(x, out=x)
+    total = parts.sum(axis=1, keepdims=True)
+    return picked - np.log(total[:, 0]), parts, total
 
 
 @dataclass
@@ -125,43 +129,54 @@ class WindowNetwork:
         """Log-probability of each target; with a ``rate``, the weights take one step towards them."""
         embedding, inward, bias, outer, inner, inner_bias = self.weights
         x = embedding[contexts].reshape(len(contexts), -1)
-        hidden = np.tanh(x @ inward + bias)
-        group, member = targets // GROUPS, targets % GROUPS
-        outer_logs = _log_softmax(hidden @ outer)
-        found = outer_logs[np.arange(len(targets)), group]
+        hidden = x @ inward
+        hidden += bias
+        np.tanh(hidden, out=hidden)
+        group, member = (targets // GROUPS).astype(np.int64), targets % GROUPS
+        rows = np.arange(len(targets))
+        found, outer_shares, outer_total = _softmax(hidden @ outer, group)
+        # Rows of one group lie together in a table with room for the largest group, so that one product serves all.
+        sizes = np.bincount(group, minlength=GROUPS)
         order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
-        sorted_hidden, wanted = hidden[order], (np.arange(len(targets)), member[order])
-        logs = np.empty((len(targets), GROUPS), np.float32)
-        for g, rows in parts:
-            logs[rows] = sorted_hidden[rows] @ inner[g] + inner_bias[g]
-        logs = _log_softmax(logs)
-        found[order] += logs[wanted]
+        at = np.empty(len(rows), np.int64)
+        at[order] = rows - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        room = int(sizes.max(initial=0))
+        at += group * room
+
+        def by_group(values: np.ndarray) -> np.ndarray:
+            table = np.zeros((GROUPS * room, values.shape[1]), np.float32)
+            table[at] = values
+            return table.reshape(GROUPS, room, -1)
+
+        def by_row(table: np.ndarray) -> np.ndarray:
+            return table.reshape(GROUPS * room, -1)[at]
+
+        sorted_hidden = by_group(hidden)
+        logits = by_row(sorted_hidden @ inner)
+        logits += inner_bias[group]
+        within, shares, total = _softmax(logits, member)
+        found += within
         if rate:
-            error = np.exp(logs)
-            error[wanted] -= 1
-            sorted_back = np.empty_like(hidden)
-            for g, rows in parts:
-                step = rate / np.sqrt((rows.stop - rows.start) * len(targets))
-                sorted_back[rows] = error[rows] @ inner[g].T
-                inner[g] -= np.float32(step) * (sorted_hidden[rows].T @ error[rows])
-                inner_bias[g] -= np.float32(step) * error[rows].sum(axis=0)
-            back = np.empty_like(hidden)
-            back[order] = sorted_back
-            error = np.exp(outer_logs)
-            error[np.arange(len(targets)), group] -= 1
-            back += error @ outer.T
-            outer -= rate * (hidden.T @ error) / len(targets)
+            shares /= total
+            outer_shares /= outer_total
+            shares[rows, member] -= 1
+            error = by_group(shares)
+            back = by_row(error @ inner.transpose(0, 2, 1))
+            steps = (rate / np.sqrt(np.maximum(sizes, 1) * len(targets))).astype(np.float32)
+            inner -= steps[:, None, None] * (sorted_hidden.transpose(0, 2, 1) @ error)
+            inner_bias -= steps[:, None] * error.sum(axis=1)
+            outer_shares[rows, group] -= 1
+            back += outer_shares @ outer.T
+            outer -= rate * (hidden.T @ outer_shares) / len(targets)
             back *= 1 - hidden**2
-            into = (back @ inward.T).reshape(-1, SIZE)
+            into = (back @ inward.T).reshape(-1)
             inward -= rate * (x.T @ back) / len(targets)
             bias -= rate * back.mean(axis=0)
-            flat = contexts.ravel()
-            order = np.argsort(flat, kind="stable")
-            starts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-            counts = np.diff(np.append(starts, len(flat)))[:, None]
-            embedding[flat[order][starts]] -= rate * np.add.reduceat(into[order], starts, axis=0) / np.sqrt(counts * len(targets))
+            flat = contexts.reshape(-1).astype(np.int64)
+            times = np.maximum(np.bincount(flat, minlength=TOKENS + 1), 1)[:, None]
+            cells = (flat[:, None] * SIZE + np.arange(SIZE)).reshape(-1)
+            change = np.bincount(cells, into, embedding.size).reshape(embedding.shape)
+            embedding -= (rate * change / np.sqrt(times * len(targets))).astype(np.float32)
         return found
 
 
@@ -173,7 +188,7 @@ class MaskedModel:
 
 
 def train_masked_model(
-    documents: DataFrame, text: str = "text", passes: int = 2, batch: int = 1024, rate: float = 0.5
+    documents: DataFrame, text: str = "text", passes: int = 1, batch: int = 1024, rate: float = 0.5
 ) -> MaskedModel:
     """Trains on every word of every text once: each pass predicts its share of the words, other ones than the others."""
     checkpoint_dir(documents.sparkSession)
@@ -226,8 +241,8 @@ def _scored(vocabulary: Vocabulary, network: WindowNetwork):
                 tokens, classes = vocabulary.look_up(words.hashes)
                 windows = Windows(tokens, words)
                 logs = -class_logs[classes]
-                for start in range(0, len(tokens), 1 << 15):
-                    rows = np.arange(start, min(start + (1 << 15), len(tokens)))
+                for start in range(0, len(tokens), 1 << 13):
+                    rows = np.arange(start, min(start + (1 << 13), len(tokens)))
                     logs[rows] += network.run(windows.around(rows), tokens[rows])
                 sums = np.concatenate([[0.0], np.cumsum(logs)])
                 rare = np.flatnonzero(classes >= 0)
