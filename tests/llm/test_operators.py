@@ -125,6 +125,32 @@ def test_stages_keep_documents_with_null_or_shared_ids(spark):
     assert {(r.doc_id, r.text) for r in mixed} == set(rows[1:]) and len(mixed) > 4
 
 
+def test_repeated_rows_are_documents_of_their_own(spark):
+    base = prose(6, 100)
+    rows = [(1, base), (1, base), (2, base + " more"), (None, base), (3, prose(7, 100)), (3, "another text with this id")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id, r.class_id, r.n_links) for r in near_duplicates(df).collect()), key=str)
+    assert found == [(1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 3, 0), (3, 3, 0), (None, 1, 3)]
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("panelfold.llm.near_duplicates.BLOCK_TEXTS", 8)
+    base = prose(8, 200).split()
+    # One word is replaced in each, so that any two have a similarity of 0.9 or more; one text is very long.
+    texts = [" ".join([*base[: 5 * i], f"new{i}", *base[5 * i + 1 :]]) for i in range(30)] + [prose(9, 100_000)]
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(documents(spark, texts)).collect()}
+    assert found == {**{i: (0, 29) for i in range(30)}, 30: (30, 0)}
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    rows = [(i, prose(i % 3, 50), None, "a", f"row {i}", i, i + 1, i + 2) for i in range(6)]
+    df = spark.createDataFrame(rows, SCHEMA + ", _row string, _key int, _copies int, class_id int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "")
+    assert {tuple(r) for r in kept.collect()} == set(rows[:3])
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, "").collect()
+    assert {tuple(r) for r in mixed} == set(rows[:3]) and len(mixed) > 3
+
+
 def test_fingerprints(spark):
     texts = [prose(1, 400), prose(2, 400), None, "", "short", prose(1, 400)]
     texts.append(texts[0][:1000] + texts[1][1000:])
