@@ -32,30 +32,42 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.where(quality(F.col("text"), train_quality(docs, read_table(spark, sf_dir, "labels"))) >= 0.5)
 
 
-def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a ``_row`` of their own, written so that it stays the same; ids can be null or repeated."""
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of their own per row, written so that it stays the same, and the key's name.
+
+    Ids can be null or repeated.
+    """
+    row = free_name("_row", docs)
     path = fresh_staging(spark)
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), row
+
+
+def free_name(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it, whatever the case of its letters."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies, that with the least id, null last; a repeated row stays once."""
-    keyed = _with_row_keys(spark, docs)
-    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = keyed.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
-    return keyed.join(first, "_row", "left_semi").select(docs.columns)
+    keyed, row = _with_row_keys(spark, docs)
+    classes = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
+    ids = keyed.select(F.col(row).alias("_key"), "doc_id").join(classes, "_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = ids.groupBy("class_id").agg(F.min(order)["_key"].alias(row)).select(row)
+    return keyed.join(first, row, "left_semi").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    keyed = _with_row_keys(spark, docs)
-    sized = keyed.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size"))
-    mixed = mix_sources(sized, repeating_weights(keyed), keep=("_row",))
-    copies = mixed.where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    repeated = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    keyed, row = _with_row_keys(spark, docs)
+    sized = keyed.select(F.col(row).alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = mix_sources(sized, repeating_weights(keyed), keep=("_row",)).where("copies > 0")
+    copies = mixed.select(F.col("_row").alias(row), F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return keyed.join(copies.select(row), row).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
