@@ -5,7 +5,8 @@ the ones closest to "each document once" (in relative entropy, with a cap)
 are an exponential tilt of the document's size.  The tilt of each source
 solves a convex dual; Newton steps over a histogram of document sizes find
 it.  The rates are then rounded to whole copies so that what one document
-gets too little, the next of about the same size gets more.
+gets too little, the next of about the same size gets more, and a few
+documents make up for what a source is still off.
 
 Everything is made of Spark's own functions.
 """
@@ -150,23 +151,50 @@ def mix_sources(
     # What earlier cells of the source leave over is carried to the next one.
     share = F.round(_rate(F.col("size"), F.col("tilt"), most) * UNIT).cast("decimal(20,0)")
     earlier = Window.partitionBy("_source").orderBy("_size", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_share").over(earlier), F.lit(0)) + UNIT // 2
     placed = (
         cells.join(known, F.col("source").eqNullSafe(F.col("_source")))
-        .select("_source", F.col("size").alias("_size"), F.col("part").alias("_part"), "n", "source_size", "target", share.alias("_share"))
-        .withColumn("_before", F.coalesce(F.sum(F.col("_share") * F.col("n")).over(earlier), F.lit(0)) + UNIT // 2)
-        .drop("n")
+        .select("_source", F.col("size").alias("_size"), F.col("part").alias("_part"), "n", "source_size", "target", (share * F.col("n")).alias("_share"))
+        .withColumn("_before", before)
+        .withColumn("_copies", (F.floor((F.col("_before") + F.col("_share")) / UNIT) - F.floor(F.col("_before") / UNIT)).cast("long"))
+        .drop("_share", "_before")
     )
+    placed = _corrected(placed.checkpoint(), most)
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("part") == F.col("_part"))
     nth = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    after = F.floor((F.col("_before") + F.col("_share") * F.col("_nth")) / UNIT)
-    so_far = F.floor((F.col("_before") + F.col("_share") * (F.col("_nth") - 1)) / UNIT)
+    # The cell's copies are spread evenly over its documents.
+    upto = F.expr("_copies * _nth div n - _copies * (_nth - 1) div n")
     return (
         docs.join(placed, same)
         .withColumn("_nth", nth)
-        .select("doc_id", "source", "size", "source_size", "target", (after - so_far).cast("int").alias("copies"), *keep)
+        .select("doc_id", "source", "size", "source_size", "target", upto.cast("int").alias("copies"), *keep)
     )
 
 
+def _corrected(placed: DataFrame, most: int, rounds: int = 4) -> DataFrame:
+    """Brings each source closer to its target by one more or one less copy of a few documents.
+
+    Rounding to whole copies can leave a source off by half its largest
+    document.  Each round changes one document whose size is closest to what
+    is missing or too much, as long as that helps.
+    """
+    for _ in range(rounds):
+        off = placed.groupBy("_source").agg((F.max("target") - F.sum(F.col("_copies") * F.col("_size"))).alias("_off"))
+        off = off.select(F.col("_source").alias("_of"), "_off")
+        room = F.when(F.col("_off") > 0, F.col("_copies") < F.col("n") * most).otherwise(F.col("_copies") > 0)
+        left = F.abs(F.abs("_off") - F.col("_size"))
+        best = (
+            placed.join(off, F.col("_source").eqNullSafe(F.col("_of")))
+            .where(room & (left < F.abs("_off")))
+            .groupBy("_of")
+            .agg(F.min(F.struct(left.alias("left"), "_size", "_part")).alias("_best"), F.max(F.signum("_off")).cast("long").alias("_change"))
+        )
+        here = F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_size") == F.col("_best._size")) & (F.col("_part") == F.col("_best._part"))
+        changed = placed.join(best, here, "left").withColumn("_copies", F.col("_copies") + F.coalesce("_change", F.lit(0)))
+        placed = changed.select(placed.columns).checkpoint()
+    return placed
+
+
 def repeating_weights(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
     """Weights for all sources in order of their code points, null last, repeating the given ones."""
     nth = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1

@@ -179,6 +179,17 @@ def test_mix_reaches_targets(spark):
     assert mixed.sort_values("doc_id").copies.tolist() == again.sort_values("doc_id").copies.tolist()
 
 
+def test_few_documents_come_close_to_their_target(spark):
+    # One document holds a third of its source's words.
+    rows = [(i, "a", 10 + i) for i in range(40)] + [(100, "a", 600), (101, "b", 7)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixed = mixing.mix_sources(df, mixing.repeating_weights(df)).toPandas()
+    taken = (mixed["size"] * mixed.copies).groupby(mixed.source).sum()
+    assert mixed.copies.between(0, 2).all()
+    assert (taken - mixed.groupby("source").target.first()).abs().max() <= 10
+    assert mixing.mix_sources(df.limit(0), mixing.repeating_weights(df)).count() == 0
+
+
 def labelled(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     return (spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("documents", "labels"))
