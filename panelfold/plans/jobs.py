@@ -507,6 +507,15 @@ def stream_latest_links(spark: SparkSession, tables_dir: str, target: str | None
     return feeds.read_latest_links(spark, table)
 
 
+def stream_late_feed_alarms(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Streams the delivery log into alarms for covered days whose valuation or rating rows stay away, then reads them."""
+    root = target or job_target(spark, tables_dir, "stream_late_feed_alarms")
+    source = feeds.read_stream(spark, _file_glob(table_path(tables_dir, "feed_arrivals")), "feed_arrivals")
+    table = os.path.join(root, "table")
+    feeds.start_late_feed_alarms(source, table, os.path.join(root, "checkpoint"))
+    return feeds.read_late_feed_alarms(spark, table)
+
+
 def stream_daily_feed_coverage(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Streams the three feeds into per-day coverage counts, then reads them."""
     root = target or job_target(spark, tables_dir, "stream_daily_feed_coverage")

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelfold.operators.audits import bad_date_rows, clean_date_rows
 from panelfold.plans.report import export_period_reports, staged_reports
 from panelfold.sources.sinks import passing_staging
-from panelfold.spec import CODE, DATE, LINKS, SNAPSHOT_SCHEMAS
+from panelfold.spec import ARRIVAL_SCHEMA, CODE, DATE, LINKS, SNAPSHOT_SCHEMAS
 
 BATCH = "_batch"
 BUCKET = "_bucket"
@@ -35,8 +35,8 @@ DAY_BUCKETS = 128
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of a snapshot table's Parquet files with its declared schema."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMAS[table])
+    """A streaming read of the Parquet files of a snapshot table, or of the delivery log, with the declared schema."""
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA if table == "feed_arrivals" else SNAPSHOT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -119,6 +119,45 @@ def read_latest_links(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(fields).parquet(table)
 
 
+# Alarms for late side feeds.
+
+SIDE_FEEDS = ("valuation_daily", "rating_daily")
+
+
+def start_late_feed_alarms(arrivals: DataFrame, table: str, checkpoint: str, once: bool = True, hours: int = 6) -> StreamingQuery:
+    """Keeps in ``table`` an alarm for each covered day and side feed without a row ``hours`` after the day's first coverage row.
+
+    Time is the latest arrival seen, so an alarm is raised by whatever comes
+    after it is due, and is completed with ``arrived_at`` when the feed's
+    first row for the day follows.  The state holds the first arrival per
+    feed and day.  Each micro-batch replaces the table, so a restart neither
+    loses nor doubles alarms, and an alarm goes again if a row that was in
+    time is logged late.
+    """
+    first = arrivals.groupBy("feed", DATE).agg(F.min("arrived_at").alias("_first"), F.max("arrived_at").alias("_last"))
+
+    def of(feed: str) -> Column:
+        return F.min(F.when(F.col("feed") == feed, F.col("_first")))
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        side = F.array(*[F.struct(F.lit(f).alias("feed"), of(f).alias("arrived_at")) for f in SIDE_FEEDS])
+        days = batch.groupBy(DATE).agg(of("coverage_daily").alias("_covered"), side.alias("_sides"), F.max("_last").alias("_last"))
+        now = F.max("_last").over(Window.partitionBy())  # one row per day
+        due = days.withColumns({"_now": now, "due_at": F.col("_covered") + F.make_dt_interval(hours=F.lit(hours))})
+        alarms = due.where("_now > due_at").select(DATE, "due_at", F.inline("_sides"))
+        late = alarms.where("arrived_at IS NULL OR arrived_at > due_at")
+        late.select(DATE, "feed", "due_at", "arrived_at").write.mode("overwrite").parquet(table)
+
+    query = first.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
+    query = query.trigger(availableNow=True) if once else query
+    return _run(query.start(), once)
+
+
+def read_late_feed_alarms(spark: SparkSession, table: str) -> DataFrame:
+    """The alarms from a table kept by :func:`start_late_feed_alarms`."""
+    return spark.read.schema("target_date string, feed string, due_at timestamp, arrived_at timestamp").parquet(table)
+
+
 # Per-day feed coverage.
 
 

@@ -7,12 +7,13 @@ coverage rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from panelfold.operators import audits
 from panelfold.operators.latest import latest_per_key
 from panelfold.plans.report import build_report
-from panelfold.spec import COVERAGE_SCHEMA, RATING_SCHEMA, SNAPSHOT_SCHEMAS, VALUATION_SCHEMA
+from panelfold.spec import ARRIVAL_SCHEMA, COVERAGE_SCHEMA, RATING_SCHEMA, SNAPSHOT_SCHEMAS, VALUATION_SCHEMA
 from panelfold.streaming import feeds
 from tests.test_outputs import read_document
 
@@ -120,3 +121,21 @@ def test_quarantine_resume(spark, tmp_path):
         ("coverage_daily", "2025-04-03", 1),
         ("coverage_daily", "20250402 ", 1),
     ]
+
+
+def test_late_feed_alarms_are_raised_then_completed(spark, tmp_path):
+    folder, table, checkpoint = (os.path.join(tmp_path, n) for n in ("log", "table", "checkpoint"))
+    at = lambda day, hour: dt.datetime(2025, 4, day, hour, tzinfo=dt.timezone.utc)
+
+    def alarms(rows):
+        drop(spark, rows, ARRIVAL_SCHEMA, folder, "feed_arrivals")
+        source = feeds.read_stream(spark, os.path.join(folder, "feed_arrivals"), "feed_arrivals")
+        feeds.start_late_feed_alarms(source, table, checkpoint)
+        return {(r.target_date, r.feed, r.arrived_at is not None) for r in feeds.read_late_feed_alarms(spark, table).collect()}
+
+    first = [("coverage_daily", "20250401", "A", at(1, 9)), ("valuation_daily", "20250401", "A", at(1, 15))]
+    assert alarms(first) == set()
+    # A row of another day shows that the time has passed.
+    assert alarms([("coverage_daily", "20250402", "A", at(2, 9))]) == {("20250401", "rating_daily", False)}
+    late = [("rating_daily", "20250401", "A", at(2, 10)), ("rating_daily", "20250402", "A", at(2, 10)), ("valuation_daily", "20250402", "B", at(2, 11))]
+    assert alarms(late) == {("20250401", "rating_daily", True)}
