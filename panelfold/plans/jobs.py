@@ -27,7 +27,7 @@ from panelfold.operators.reshape import label_metrics as _label_metrics
 from panelfold.operators.reshape import merge_slices as _merge_slices
 from panelfold.operators.reshape import pivot_cells
 from panelfold.operators.reshape import snapshot_slice as _snapshot_slice
-from panelfold.plans import cleaning, figures, panel, requests, restore
+from panelfold.plans import cleaning, figures, panel, requests, restore, sheets
 from panelfold.plans.report import Report, build_report, export_period_report as _export_period_report
 from panelfold.plans.report import export_period_reports, period_name, period_reports, reshape_report
 from panelfold.sources.sinks import checkpoint_dir, csv_field_sql, fresh_staging, job_target, passing_staging, write_csv_lines
@@ -411,6 +411,13 @@ def export_monthly_reports(spark: SparkSession, tables_dir: str, target: str | N
     return written.withColumn("n_columns", STANDARD_REPORT.fixed_width + len(METRICS) * F.col("n_dates"))
 
 
+def import_report_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the monthly reports and reads their sheets back into one typed long table."""
+    target = target or job_target(spark, tables_dir, "import_report_sheets")
+    export_monthly_reports(spark, tables_dir, target)
+    return sheets.read_sheets(spark, target, "month")
+
+
 def export_requested_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes every requested report and logs the outcomes; each sheet is left with its latest report.
 

@@ -15,7 +15,7 @@ from tests.conftest import duck, norm, row_key, rows_of, tables_dir
 # tied on those may come in any order.
 ORDERED = {"available_dates": [0], "export_long_text": [0, 1, 2, 3], "export_day_report": [1, 2, 3]}
 STATEMENTS = sql.statements()
-SLOW = {"export_monthly_reports", "stream_daily_feed_coverage", "stream_day_reports"}
+SLOW = {"export_monthly_reports", "import_report_sheets", "stream_daily_feed_coverage", "stream_day_reports"}
 # Repeated rows make one of its reports there 141 billion rows long.
 ENDLESS = {"restore_requested_reports"}
 
