@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfold.operators.enrich import LONG_COLUMNS, long_frame
+from panelfold.operators.periods import broadcast_if_small
 from panelfold.spec import CODE, DATE
 
 
@@ -85,9 +86,11 @@ def catch_up_panel(
         .agg(F.count(F.lit(1)).alias("n_arrived"))
         .checkpoint()
     )
-    changed = [df.join(days, DATE, "left_semi") for df in (spine, valuation, ratings)]
+    # The days are few however large the log is; sent to the scans, they keep all other rows from being shuffled.
+    listed = broadcast_if_small(days.select(DATE))
+    changed = [df.join(listed, DATE, "left_semi") for df in (spine, valuation, ratings)]
     long = long_frame(*changed)
-    covered = changed[0].select(DATE).distinct()
+    covered = broadcast_if_small(changed[0].select(DATE).distinct().checkpoint())
     if not covered.isEmpty():
         _layout(long).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(target)
         stored = read_panel(spark, target, panel_schema(long)).join(covered, DATE, "left_semi")

@@ -7,7 +7,8 @@ import glob
 import os
 
 from panelfold.operators.arrivals import ALWAYS, FROM, long_frame_over_time, stamp_arrivals
-from panelfold.plans import restore
+from panelfold.operators.enrich import long_frame
+from panelfold.plans import panel, restore
 from panelfold.spec import ARRIVAL_SCHEMA, COVERAGE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA, VALUATION_SCHEMA
 
 DAY = "20250401"
@@ -72,3 +73,17 @@ def test_revisions_list_changed_figures_only(spark):
     found = restore.panel_revisions(spine, valuation, ratings, arrivals, "2025-04-01 10:30:00 UTC", "20250402").collect()
     assert [tuple(r) for r in found] == [(DAY, "A", "price", [], ["5.0"])]
     assert restore.panel_revisions(spine, valuation, ratings, arrivals, "2025-04-01 10:30:00 UTC", DAY).count() == 0
+
+
+def test_catching_up_shuffles_only_the_changed_days(spark, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(panel, "long_frame", lambda *frames: read.append(frames) or long_frame(*frames))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        (row,) = panel.catch_up_panel(*tables(spark), "2025-04-01 10:30:00 UTC", str(tmp_path / "panel")).collect()
+        plans = [df._jdf.queryExecution().sparkPlan().toString() for df in read[-1]]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert row.target_date == DAY and row.n_rows == 3
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
