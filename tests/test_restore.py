@@ -75,6 +75,19 @@ def test_revisions_list_changed_figures_only(spark):
     assert restore.panel_revisions(spine, valuation, ratings, arrivals, "2025-04-01 10:30:00 UTC", DAY).count() == 0
 
 
+def test_revisions_shuffle_only_days_with_late_rows(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(restore, "long_frame", lambda *frames: read.append(frames) or long_frame(*frames))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        restore.panel_revisions(*tables(spark), "2025-04-01 10:30:00 UTC", "20250402")
+        plans = [df._jdf.queryExecution().sparkPlan().toString() for df in read[-1]]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert all(plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_catching_up_shuffles_only_the_changed_days(spark, tmp_path, monkeypatch):
     read = []
     monkeypatch.setattr(panel, "long_frame", lambda *frames: read.append(frames) or long_frame(*frames))
