@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfold.operators.periods import broadcast_if_small, period_dates, with_period_bounds
+from panelfold.functions.dates import day_text
+from panelfold.operators.periods import with_period_bounds
 from panelfold.plans.cleaning import clean_rows
 from panelfold.spec import CODE, DATE
 
 NEIGHBOUR_DAYS = 5
 SKETCH_SIZE = 1024  # ranks are off by about 0.3 %
+POINTS = 256  # ranks are off by at most 0.2 % more
 RATIOS = {"per": "per", "yield_rate": "yield_rate", "pbr": "pbr", "roe": "roe_n", "earning_yield": "earning_yield"}
 
 
@@ -110,40 +114,57 @@ def price_level_shifts(valuation: DataFrame, penalty: float = 2.0) -> DataFrame:
     )
 
 
+def _range_quartiles(low: list[str], high: list[str], dates: list[str], counts: np.ndarray, points: list[np.ndarray]) -> np.ndarray:
+    """Per range of dates, as text: how many values it has and their quartiles; the dates are in ascending order.
+
+    A date's ``points`` each stand for an equal part of its values.
+    """
+    ends = np.concatenate([[0], np.cumsum([len(p) for p in points])])
+    values, totals = np.concatenate(points), np.concatenate([[0], np.cumsum(counts)])
+    weights = np.repeat(counts / np.diff(ends), np.diff(ends))
+    order = np.argsort(values, kind="stable")
+    found = np.zeros((len(low), 4))
+    for n, (a, b) in enumerate(zip(low, high)):
+        first, last = bisect_left(dates, a), bisect_right(dates, b)
+        if first >= last:
+            continue
+        i, j = ends[first], ends[last]
+        # A long range is picked from the order of all points, a short one is sorted by itself.
+        own = order[(order >= i) & (order < j)] if (j - i) * 8 > len(order) else i + np.argsort(values[i:j], kind="stable")
+        reached = np.cumsum(weights[own])
+        at = np.searchsorted(reached, reached[-1] * np.array([0.25, 0.5, 0.75]))
+        found[n] = totals[last] - totals[first], *values[own[np.minimum(at, len(own) - 1)]]
+    return found
+
+
 def sector_ranges(requests: DataFrame, valuation: DataFrame) -> DataFrame:
     """Quartiles of the valuation ratios per sector for every distinct requested period.
 
-    Values are summarised once per day in mergeable sketches, and these once
-    per month.  A period merges the months whose days it has all and the
-    single days of the others, so long and repeated periods cost little.
+    Each day's values are summarised once, in ``POINTS`` equally spaced
+    quantiles.  The summaries of one sector and metric then meet all periods
+    in one place, so that none is copied for the periods that overlap it.
     """
     periods = with_period_bounds(requests).where("start_date IS NOT NULL").select("start_date", "end_date").distinct()
-    values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for c, m in RATIOS.items()])
-    per_day = (
-        valuation.where(F.col(DATE).isNotNull())
-        .select(DATE, "sector", F.inline(values))
-        .where("value IS NOT NULL AND NOT isnan(value)")
-        .groupBy(F.col(DATE).alias("_block"), "sector", "metric")
-        .agg(F.count(F.lit(1)).alias("n_values"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("_sketch"))
-        .checkpoint()
-    )
-    merged = (F.sum("n_values").alias("n_values"), F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
-    month = F.substring("_block", 1, 6)
-    per_month = per_day.groupBy(month.alias("_block"), "sector", "metric").agg(*merged).withColumn("_block", F.concat(F.lit("month "), "_block"))
-
-    dates = valuation.where(F.col(DATE).isNotNull()).select(DATE).distinct()
-    whole = dates.groupBy(F.substring(DATE, 1, 6).alias("_month")).agg(F.count(F.lit(1)).alias("_all"))
-    chosen = (
-        period_dates(periods, dates)
-        .groupBy("start_date", "end_date", F.substring(DATE, 1, 6).alias("_month"))
-        .agg(F.collect_list(DATE).alias("_dates"))
-        .join(broadcast_if_small(whole), "_month")
-    )
-    blocks = F.when(F.size("_dates") == F.col("_all"), F.array(F.concat(F.lit("month "), "_month"))).otherwise(F.col("_dates"))
-    asked = chosen.select("start_date", "end_date", F.explode(blocks).alias("_block"))
-    found = asked.join(per_day.unionByName(per_month), "_block").groupBy("start_date", "end_date", "sector", "metric").agg(*merged)
-    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    return found.select(
-        "start_date", "end_date", "sector", "metric", "n_values",
-        *[F.kll_sketch_get_quantile_double("_sketch", F.lit(p)).alias(name) for name, p in quartiles.items()],
-    )
+    known = {m: F.when(~F.isnan(c), F.col(c)) for c, m in RATIOS.items()}
+    sketches = [F.struct(F.count(v).alias("n"), F.kll_sketch_agg_double(v, SKETCH_SIZE).alias("sketch")).alias(m) for m, v in known.items()]
+    per_day = valuation.where(F.col(DATE).isNotNull()).groupBy(DATE, "sector").agg(*sketches)
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}.n").alias("n"), F.col(f"{m}.sketch").alias("sketch")) for m in known])
+    ranks = F.array(*[F.lit((i + 0.5) / POINTS) for i in range(POINTS)])
+    days = per_day.select(DATE, "sector", F.inline(metrics)).where("n > 0")
+    days = days.select("sector", "metric", DATE, "n", F.kll_sketch_get_quantile_double("sketch", ranks).alias("points")).checkpoint()
+
+    bounds = periods.select("start_date", "end_date", day_text(F.col("start_date")).alias("low"), day_text(F.col("end_date")).alias("high"))
+    asked = bounds.crossJoin(F.broadcast(days.selectExpr("sector AS of_sector", "metric AS of_metric").distinct()))
+
+    def ranges(wanted: pa.Table, summaries: pa.Table) -> pa.Table:
+        summaries = summaries.sort_by(DATE)
+        points = summaries["points"].combine_chunks()
+        parts = np.split(points.flatten().to_numpy(), np.cumsum(points.value_lengths().to_numpy())[:-1])
+        low, high = wanted["low"].to_pylist(), wanted["high"].to_pylist()
+        found = _range_quartiles(low, high, summaries[DATE].to_pylist(), summaries["n"].to_numpy(), parts)
+        columns = dict(zip(("start_date", "end_date", "sector", "metric"), wanted.select(["start_date", "end_date", "of_sector", "of_metric"])))
+        columns["n_values"] = pa.array(found[:, 0].astype(np.int64))
+        return pa.table(columns | {q: found[:, i] for i, q in enumerate(("q1", "median", "q3"), 1)})
+
+    schema = "start_date date, end_date date, sector string, metric string, n_values long, q1 double, median double, q3 double"
+    return asked.groupBy("of_sector", "of_metric").cogroup(days.groupBy("sector", "metric")).applyInArrow(ranges, schema).where("n_values > 0")

@@ -69,3 +69,23 @@ def test_sector_ranges_of_odd_rows(spark):
     asked = spark.createDataFrame([(1, None, None, "20250101-0102", "s"), (2, None, None, "20250101-0102", "s"), (3, None, None, "x", "s")], REQUEST_SCHEMA)
     (row,) = figures.sector_ranges(asked, df).collect()
     assert (row.sector, row.metric, row.n_values, row.q1, row.q3) == (None, "per", 1, 1.0, 1.0)
+
+
+def test_sector_ranges_copy_no_summary_for_overlapping_periods(spark):
+    # 12 days of 40 values; each period is checked against its own values.
+    rows = [(f"202501{d:02d}", str(i), "S", None, float((i * 37 + d * 11) % 480)) for d in range(1, 13) for i in range(40)]
+    df = spark.createDataFrame([(*r, *[None] * 4) for r in rows], VALUATION_SCHEMA)
+    spans = [(a, b) for a in range(1, 13) for b in range(a, 13)]
+    asked = spark.createDataFrame([(n, None, None, f"202501{a:02d}-01{b:02d}", "s") for n, (a, b) in enumerate(spans)], REQUEST_SCHEMA)
+    result = figures.sector_ranges(asked, df)
+    found = {(r.start_date.day, r.end_date.day): r for r in result.collect()}
+    assert sorted(found) == spans
+    for (a, b), row in found.items():
+        values = [v for d, _, _, _, v in rows if a <= int(d[6:]) <= b]
+        assert row.n_values == len(values)
+        for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert sum(v <= estimate for v in values) >= (p - 0.01) * len(values)
+            assert sum(v >= estimate for v in values) >= (0.99 - p) * len(values)
+    # Summaries are merged where they lie, not joined with every period first.
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "kll_merge" not in plan and "CoGroup" in plan
