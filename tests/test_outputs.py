@@ -115,3 +115,32 @@ def test_period_reports_in_one_job(spark, tmp_path):
         for name in (low[:6], low[:6] + " copy"):
             assert read_document(str(tmp_path / "out" / f"month={name}")) == want
             assert len(want[0]) == STANDARD_REPORT.width(written[name][0])
+
+
+def test_period_reports_shuffle_each_table_once(spark):
+    from panelfold.operators.enrich import long_frame
+    from panelfold.plans.report import joins_in_place, placed_cells, report_cells
+    from panelfold.spec import COVERAGE_SCHEMA, STANDARD_REPORT
+
+    cov, val, rat = frames(spark)
+    # Made-up rows without a code: they share the newest links whatever their names.
+    uncoded = [("20250801", None, "n1", "old", None, None), ("20250802", None, "n2", "new", None, None)]
+    cov = cov.unionByName(spark.createDataFrame(uncoded, COVERAGE_SCHEMA))
+    days = [r[0] for r in cov.select("target_date").distinct().collect() if r[0]]
+    periods = F.broadcast(spark.createDataFrame([("all", d) for d in days] + [("one", "20250801")], "_period string, target_date string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        with joins_in_place(spark):
+            placed = placed_cells(cov, val, rat, periods, STANDARD_REPORT)
+            plan = placed._jdf.queryExecution().executedPlan().toString()
+            found = placed.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One for each table, and one for the links of rows without a code.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+    def shown(rows):
+        return sorted(str((r._period, r.code, r.name, r.sector, r._latest, sorted(r._cells.items()))) for r in rows)
+
+    assert shown(found) == shown(report_cells(long_frame(cov, val, rat), periods=periods).collect())
