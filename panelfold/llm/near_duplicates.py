@@ -2,15 +2,13 @@
 
 Candidates come from an LSH forest.  Each tree sorts documents by a label of
 MinHash values, so that those under one node of its prefix trie stand next to
-each other.  Prefixes are matched at full length first and shortened until
-pairs at the threshold, made from the documents themselves, are found with
-the wanted recall.  Documents connected by matched neighbours are then
-compared exactly, each text being sent there once.
+each other.  Prefixes are as long as they can be for pairs at the threshold
+to be found with the wanted recall.  Documents connected by matched
+neighbours are then compared exactly, each text being sent there once.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -23,12 +21,8 @@ from panelfold.llm.components import connected_components
 from panelfold.llm.words import mix, shingles, split_words, text_slices
 from panelfold.sources.sinks import checkpoint_dir, fresh_staging
 
-_log = logging.getLogger(__name__)
-
 TREES = 30
 FULL_LABEL = 12
-PROBED_TEXTS = 1000  # texts from which pairs at the threshold are made to measure recall
-PROBES = 4  # pairs made from each
 BLOCK_TEXTS = 2048  # texts compared with each other in one task
 BLOCK_SHINGLES = 4_000_000
 RARE = 16
@@ -79,44 +73,16 @@ def signature(text: Column, size: int) -> Column:
     return signed(text)
 
 
-def _made_pairs(texts: pa.Array, size: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Labels of each text's shingles and of sets made from them, whose similarity is at the threshold or just above."""
-    own, made = [], []
-    for part in text_slices(texts):
-        hashes, first = shingle_sets(part, size)
-        for found in np.split(hashes, first[1:-1]):
-            changed = int(len(found) * (1 - threshold) / (1 + threshold) + 1e-9)
-            for n in range(PROBES if len(found) else 0):
-                drawn = np.argsort(mix(found + np.uint64(n)))
-                kept, replaced = found[drawn[changed:]], found[drawn[:changed]]
-                own.append(found)
-                made.append(np.concatenate([kept, mix(replaced + np.uint64(n + 1))]))
-    return tuple(labels(np.concatenate(s), np.cumsum([0, *map(len, s[:-1])])) if s else np.zeros((0, TREES * FULL_LABEL), np.uint8) for s in (own, made))
-
-
-def prefix_length(rows: DataFrame, size: int, threshold: float, recall: float) -> tuple[int, float]:
-    """The longest prefix under which made pairs at the threshold meet in some tree with the wanted recall, and that recall.
+def prefix_length(threshold: float, recall: float) -> int:
+    """The longest prefix under which a pair at the threshold meets in some tree with probability ``recall``.
 
-    ``rows`` has the ``text`` of some documents; at most one count per
-    length reaches the driver.  Without texts the full length is kept; if no
-    length is good enough, the prefix is one value.
+    Each MinHash value of two sets is equal with a probability that is their
+    Jaccard similarity.  If no length is good enough, the prefix is one value.
     """
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = np.equal(*_made_pairs(batch.column(0), size, threshold)).reshape(-1, TREES, FULL_LABEL)
-            deepest = same.cumprod(axis=2).sum(axis=2).max(axis=1, initial=0)
-            yield pa.record_batch({"length": np.arange(FULL_LABEL + 1), "n": np.bincount(deepest, minlength=FULL_LABEL + 1)})
-
-    found = np.zeros(FULL_LABEL + 1, np.int64)
-    for row in rows.select("text").mapInArrow(counted, "length long, n long").groupBy("length").agg(F.sum("n").alias("n")).collect():
-        found[row["length"]] = row["n"]
-    if not found.sum():
-        return FULL_LABEL, 1.0
     length = FULL_LABEL
-    while length > 1 and found[length:].sum() < recall * found.sum():
+    while length > 1 and 1 - (1 - threshold**length) ** TREES < recall:
         length -= 1
-    return length, float(found[length:].sum() / found.sum())
+    return length
 
 
 def matched_neighbours(copies: DataFrame, length: int) -> DataFrame:
@@ -262,8 +228,7 @@ def near_duplicates(
     counts and one link per document leave the task.
 
     ``recall`` is the share of pairs at the threshold that are to become
-    candidates.  It is measured on pairs made from ``PROBED_TEXTS`` texts;
-    the prefix length and the recall found are logged.
+    candidates.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
@@ -278,10 +243,7 @@ def near_duplicates(
         F.min("row").alias("copy"), F.count("*").alias("n_same"), F.first("n_shingles").alias("n_shingles"), F.first("labels").alias("labels")
     ).checkpoint()
 
-    probed = copies.where("n_shingles > 0").orderBy(F.xxhash64("same"), "same").limit(PROBED_TEXTS).select(F.col("copy").alias("row"))
-    length, found = prefix_length(signed.join(F.broadcast(probed), "row"), size, threshold, recall)
-    _log.info("prefixes of %d values find %.4f of the pairs at similarity %s", length, found, threshold)
-    candidates = connected_components(matched_neighbours(copies, length))
+    candidates = connected_components(matched_neighbours(copies, prefix_length(threshold, recall)))
     members = candidates.select(F.col("node").alias("copy"), F.col("root").alias("component")).join(
         copies.select("copy", "n_same", "n_shingles"), "copy"
     )

@@ -265,3 +265,14 @@ def test_every_rare_word_has_its_own_likelihood(spark):
 def test_digests_are_of_plain_bytes(spark):
     row = encode_and_decode(documents(spark, ["hello"]), piece_model()).select(F.sha2("ids", 256).alias("d"), "ids").first()
     assert row.d == hashlib.sha256(row.ids).hexdigest()
+
+
+def test_prefixes_follow_from_the_threshold_alone():
+    from panelfold.llm.near_duplicates import FULL_LABEL, TREES, prefix_length
+
+    for threshold in (0.5, 0.8, 0.95):
+        length = prefix_length(threshold, 0.999)
+        met = [1 - (1 - threshold**n) ** TREES for n in (length, length + 1)]
+        assert length == 1 or met[0] >= 0.999
+        assert length == FULL_LABEL or met[1] < 0.999
+    assert prefix_length(0.8, 0.999) == 7 and prefix_length(1.0, 0.999) == FULL_LABEL
