@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelfold.operators.audits import bad_date_rows, clean_date_rows
 from panelfold.plans.report import export_period_reports, staged_reports
-from panelfold.sources.sinks import passing_staging
+from panelfold.sources.sinks import passing_staging, setting
 from panelfold.spec import ARRIVAL_SCHEMA, CODE, DATE, LINKS, SNAPSHOT_SCHEMAS
 
 BATCH = "_batch"
@@ -56,6 +56,7 @@ def _store_batch(batch: DataFrame, path: str, batch_id: int, schema: T.StructTyp
         batch.withColumns({BUCKET: _day_bucket(), BATCH: F.lit(batch_id).cast("long")})
         .repartition(F.col(BUCKET))
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET, BATCH)
         .parquet(path)
@@ -234,7 +235,8 @@ def read_feed_coverage(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_day_reports(
-    coverage: DataFrame, valuation: DataFrame, ratings: DataFrame, table: str, checkpoint: str, once: bool = True
+    coverage: DataFrame, valuation: DataFrame, ratings: DataFrame, table: str, checkpoint: str, once: bool = True,
+    compression: str = "none",
 ) -> StreamingQuery:
     """Keeps every covered day's one-day report as the three feeds stream in.
 
@@ -242,7 +244,8 @@ def start_day_reports(
     reports of just the days it touched from all rows stored for them, so late
     rows correct a report whatever order they come in.  A day's report is the
     CSV document ``table/reports/target_date=<day>``, replaced whole, and its
-    row count is kept in ``table/counts``.
+    row count is kept in ``table/counts``.  ``compression`` is that of the
+    reports' text files.  Each step's shuffle files go when it ends.
     """
     feeds = {"coverage_daily": coverage, "valuation_daily": valuation, "rating_daily": ratings}
     rows = None
@@ -252,6 +255,10 @@ def start_day_reports(
     schema = rows.schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        with setting(batch.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            replace_reports(batch, batch_id)
+
+    def replace_reports(batch: DataFrame, batch_id: int) -> None:
         stored = _store_batch(batch, os.path.join(table, "rows"), batch_id, schema)
         if stored is None:
             return
@@ -262,7 +269,7 @@ def start_day_reports(
         days = tables[0].where(F.col(DATE).isNotNull()).select(F.col(DATE).alias("_period"), DATE).distinct()
         with passing_staging(spark) as staging:
             built = staged_reports(*tables, days, staging)
-            written = export_period_reports(built, os.path.join(table, "reports"), days, DATE)
+            written = export_period_reports(built, os.path.join(table, "reports"), days, DATE, compression)
         if not written.isEmpty():
             _replace_days(written.select(DATE, "n_rows"), os.path.join(table, "counts"))
 

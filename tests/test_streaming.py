@@ -139,3 +139,22 @@ def test_late_feed_alarms_are_raised_then_completed(spark, tmp_path):
     assert alarms([("coverage_daily", "20250402", "A", at(2, 9))]) == {("20250401", "rating_daily", False)}
     late = [("rating_daily", "20250401", "A", at(2, 10)), ("rating_daily", "20250402", "A", at(2, 10)), ("valuation_daily", "20250402", "B", at(2, 11))]
     assert alarms(late) == {("20250401", "rating_daily", True)}
+
+
+def test_day_reports_are_compressed_and_leave_no_shuffle_files(spark, tmp_path):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    rows = {"coverage_daily": COV_1, "valuation_daily": VAL_1, "rating_daily": RAT_1}
+    for name, part in rows.items():
+        drop(spark, part, SNAPSHOT_SCHEMAS[name], src, name)
+    before = shuffled()
+    streams = [feeds.read_stream(spark, os.path.join(src, n), n) for n in rows]
+    feeds.start_day_reports(*streams, table, str(tmp_path / "ckpt"), compression="gzip")
+    assert not shuffled() - before
+    for r in feeds.read_day_report_sizes(spark, table).collect():
+        folder = os.path.join(table, "reports", f"target_date={r.target_date}")
+        assert all(f.endswith(".gz") for f in os.listdir(folder) if f.startswith("part-"))
+        assert spark.read.text(folder).count() == r.n_rows + 1
