@@ -8,7 +8,7 @@ import os
 
 from panelfold.operators.arrivals import ALWAYS, FROM, long_frame_over_time, stamp_arrivals
 from panelfold.operators.enrich import long_frame
-from panelfold.plans import panel, restore
+from panelfold.plans import panel, report, restore
 from panelfold.spec import ARRIVAL_SCHEMA, COVERAGE_SCHEMA, RATING_SCHEMA, REQUEST_SCHEMA, VALUATION_SCHEMA
 
 DAY = "20250401"
@@ -68,6 +68,26 @@ def test_restored_reports_show_what_was_known(spark, tmp_path):
     assert [line.split(",")[3:5] for line in lines(5)[1:]] == [["s", "5.0"], ["s", "5.0"], ["", ""]]
 
 
+def test_many_periods_share_the_gathered_rows(spark, tmp_path, monkeypatch):
+    next_day = "20250402"
+    spine = spark.createDataFrame([(DAY, "A", "a", "old", None, None), (next_day, "A", "a", "new", None, None), (next_day, "B", "b", *[None] * 3)], COVERAGE_SCHEMA)
+    prices = [(DAY, 1.0), (DAY, 2.0), (next_day, 3.0), (next_day, 4.0), (next_day, 5.0)]
+    valuation = spark.createDataFrame([(day, "A", None, price, *[None] * 5) for day, price in prices], VALUATION_SCHEMA)
+    long = long_frame(spine, valuation, spark.createDataFrame([], RATING_SCHEMA))
+    selected = spark.createDataFrame([("first", DAY), ("second", next_day), ("both", DAY), ("both", next_day)], "_period string, target_date string")
+
+    bodies, write = [], report._write_lines
+    monkeypatch.setattr(report, "_write_lines", lambda body, *rest: bodies.append(body) or write(body, *rest))
+    lines = report.staged_lines(long, selected, str(tmp_path / "stage")).lines.where("_h = 1").collect()
+    found = {name: {line._line for line in lines if line._period == name} for name in ("first", "second", "both")}
+    assert {name: len(rows) for name, rows in found.items()} == {"first": 2, "second": 4, "both": 7} and len(lines) == 13
+    blank = "," * 19
+    assert f'"{next_day},{DAY}",A,a,,4.0{blank},2.0{blank},new,,' in found["both"]
+    assert f'"{next_day},{DAY}",B,b,,{blank},{blank},,,' in found["both"]
+    # Numbering rows within each period would sort a copy of every row for each.
+    assert "Window" not in bodies[0]._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_revisions_list_changed_figures_only(spark):
     spine, valuation, ratings, arrivals = tables(spark)
     found = restore.panel_revisions(spine, valuation, ratings, arrivals, "2025-04-01 10:30:00 UTC", "20250402").collect()
